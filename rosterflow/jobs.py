@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import keys, patch, roster
+from rosterflow.operators import contests, keys, lineups, patch, quality, roster
 from rosterflow.plans import refresh
 from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages, store, tables
@@ -253,3 +253,141 @@ def cell_typing(spark: SparkSession, folder: str) -> DataFrame:
     c = tables.sheet_cells(spark, folder)
     return c.select(*patch.CELL_COLUMNS, text.cell_number(F.col("value")).alias("number"))
 
+
+
+# ---- lineup reports -----------------------------------------------------------------------------
+
+
+def entrant_order(spark: SparkSession, folder: str) -> DataFrame:
+    entries = lineups.tracked_entries(tables.lineup_slots(spark, folder))
+    return lineups.entrant_order(entries).select(
+        "book_id", "tab", "entry_id", "entry_seq", "entrant", "sort_pos"
+    )
+
+
+def lineup_card_golf(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.lineup_cards(tables.lineup_slots(spark, folder), golf=True)
+
+
+def lineup_card_generic(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.lineup_cards(tables.lineup_slots(spark, folder), golf=False)
+
+
+def lineup_tile(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.lineup_tile(tables.lineup_slots(spark, folder), tables.sheet_layouts(spark, folder))
+
+
+def lineup_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.lineup_quarantine(
+        tables.lineup_slots(spark, folder), tables.sheet_layouts(spark, folder)
+    )
+
+
+def _lineup_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.lineup_report(
+        tables.sheet_cells(spark, folder),
+        tables.lineup_slots(spark, folder),
+        tables.sheet_layouts(spark, folder),
+    )
+
+
+def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every tab's tracked lineups into a new cells table."""
+    return store.write_new_table(_lineup_report(spark, folder), "cells")
+
+
+def write_lineup_range(spark: SparkSession, folder: str) -> DataFrame:
+    return _lineup_report(spark, folder)
+
+
+def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return lineups.player_exposure(tables.lineup_slots(spark, folder))
+
+
+# ---- contest headers ----------------------------------------------------------------------------
+
+
+def contest_header_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.contest_header_refresh(
+        tables.sheet_cells(spark, folder),
+        tables.contest_details(spark, folder),
+        tables.sheet_layouts(spark, folder),
+    )
+
+
+def stamp_last_updated(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.stamp_last_updated(
+        tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
+    )
+
+
+def contest_details_write(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.contest_details_write(
+        tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
+    )
+
+
+def min_cash_write(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.min_cash_write(
+        tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
+    )
+
+
+# ---- one pass over everything -------------------------------------------------------------------
+
+
+def full_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Live stats, cut lines, contest headers and lineup reports merged into the cells once.
+
+    Side tables written next to the new cells: page, workbook and lineup quarantines and the
+    count of written cells per workbook tab and region.
+    """
+    inputs = _refresh_inputs(spark, folder)
+    layouts = tables.sheet_layouts(spark, folder)
+    slots = tables.lineup_slots(spark, folder)
+    heads = contests.header_patch(tables.contest_details(spark, folder), layouts)
+    cards = lineups.lineup_report_patch(slots, layouts)
+    full = refresh.full_refresh_patch(inputs, heads, cards)
+    store.write_new_table(pages.page_quarantine(inputs.parsed), "page_quarantine")
+    store.write_new_table(
+        roster.workbook_validation(inputs.workbooks, inputs.tabs, inputs.cells, inputs.page_keys),
+        "workbook_quarantine",
+    )
+    store.write_new_table(lineups.lineup_quarantine(slots, layouts), "lineup_quarantine")
+    written = store.write_new_table(full, "refresh_patch")
+    store.write_new_table(refresh.patch_audit(written, layouts), "refresh_audit")
+    return store.write_new_table(patch.merge_patch(inputs.cells, written), "cells")
+
+
+# ---- data quality -------------------------------------------------------------------------------
+
+
+def board_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = _parsed(spark, folder)
+    board = roster.current_board(parsed, tables.name_aliases(spark, folder))
+    return quality.board_completeness(tables.tournaments(spark, folder), parsed, board)
+
+
+def player_board_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.player_board_history(_parsed(spark, folder), tables.name_aliases(spark, folder))
+
+
+def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _refresh_inputs(spark, folder)
+    unmatched = inputs.standings.where(~F.col("matched")).select(
+        "book_id", "row_no", "player_key", "event_id"
+    )
+    return quality.unmatched_name_suggestions(unmatched, inputs.board)
+
+
+def alias_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.alias_chain_audit(tables.name_aliases(spark, folder))
+
+
+def unmatched_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _refresh_inputs(spark, folder)
+    return quality.unmatched_keys_approx(
+        roster.roster_unmatched(inputs.standings),
+        inputs.workbooks,
+        tables.tournaments(spark, folder),
+    )

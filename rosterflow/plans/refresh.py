@@ -85,3 +85,30 @@ def refresh_diff(cells: DataFrame, refreshed: DataFrame) -> DataFrame:
     new = refreshed.select(*P.CELL_KEY, F.col("value").alias("new_value"))
     both = old.join(new, P.CELL_KEY, "full_outer")
     return both.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def staged(patch_df: DataFrame, stage: int) -> DataFrame:
+    """Rank a patch behind later stages: a later stage wins on a shared cell."""
+    return patch_df.withColumn("ord", F.struct(F.lit(stage).alias("stage"), F.col("ord").alias("o")))
+
+
+def full_refresh_patch(inputs: RefreshInputs, contest_patch: DataFrame, lineup_patch: DataFrame):
+    """Live stats and cut lines, then contest headers, then lineup reports, as one patch."""
+    stats = live_refresh_patch(inputs).withColumn("ord", F.lit(0).cast("long"))
+    heads = contest_patch.withColumn("ord", F.lit(0).cast("long"))
+    cards = lineup_patch.withColumn("ord", F.lit(0).cast("long"))
+    return staged(stats, 1).unionByName(staged(heads, 2)).unionByName(staged(cards, 3))
+
+
+def patch_audit(patch_df: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Cells written per (book_id, tab, region); cells outside every named region count under
+    region NULL."""
+    bounds = layouts.select(F.col("tab").alias("_tab"), "region", "r0", "c0", "r1", "c1")
+    inside = (
+        (F.col("tab") == F.col("_tab"))
+        & (F.col("row_no") >= F.col("r0"))
+        & (F.col("r1").isNull() | (F.col("row_no") <= F.col("r1")))
+        & F.col("col_no").between(F.col("c0"), F.col("c1"))
+    )
+    tagged = patch_df.join(bounds, inside, "left")
+    return tagged.groupBy("book_id", "tab", "region").agg(F.count("*").alias("cells"))
