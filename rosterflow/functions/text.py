@@ -36,3 +36,17 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
         )
         return F.when(s.contains("E"), plain).otherwise(s)
     return c.cast("string")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+CELL_TYPING_SQL = r"""
+SELECT book_id, tab, row_no, col_no, value,
+       CASE WHEN regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)%?')
+            THEN CASE WHEN suffix(value, '%') THEN TRY_CAST(rtrim(value, '%') AS DOUBLE) / 100
+                      ELSE TRY_CAST(value AS DOUBLE) END END AS number
+FROM sheet_cells"""
+
+TIMESTAMP_FORMAT_SQL = """
+SELECT DISTINCT snapshot_id, fetched_at, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS text
+FROM page_snapshots"""

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import contests, keys, lineups, patch, quality, roster
+from rosterflow.operators import contests, keys, lineups, patch, quality, regions, roster
 from rosterflow.plans import refresh
 from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages, store, tables
+from rosterflow.streaming import boards as board_stream
 
 
 def _parsed(spark: SparkSession, folder: str, reuse: bool = True) -> DataFrame:
@@ -24,7 +25,7 @@ def _parsed(spark: SparkSession, folder: str, reuse: bool = True) -> DataFrame:
 
 def _refresh_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
     return refresh.RefreshInputs(
-        tables.page_snapshots(spark, folder),
+        _parsed(spark, folder),
         tables.name_aliases(spark, folder),
         tables.workbooks(spark, folder),
         tables.sheet_cells(spark, folder),
@@ -391,3 +392,40 @@ def unmatched_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
         inputs.workbooks,
         tables.tournaments(spark, folder),
     )
+
+
+# ---- streaming ----------------------------------------------------------------------------------
+
+
+def live_board_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the page stream over snapshots not yet seen, then return every event's current board."""
+    source = f"{folder.rstrip('/')}/page_snapshots.parquet"
+    root = board_stream.run_page_stream(spark, source, "live_board")
+    current = board_stream.current_parsed_pages(spark, root)
+    return roster.current_board(current, tables.name_aliases(spark, folder))
+
+
+def live_refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """One incremental run: take the snapshots loaded since the last run into the current pages,
+    then write the refreshed cells as a new table (complete folders only become visible whole)."""
+    source = f"{folder.rstrip('/')}/page_snapshots.parquet"
+    root = board_stream.run_page_stream(spark, source, "live_refresh")
+    inputs = refresh.RefreshInputs(
+        board_stream.current_parsed_pages(spark, root),
+        tables.name_aliases(spark, folder),
+        tables.workbooks(spark, folder),
+        tables.sheet_cells(spark, folder),
+        tables.sheet_tabs(spark, folder),
+    )
+    return store.write_new_table(refresh.live_refresh(inputs), "cells")
+
+
+# ---- tabs and regions ---------------------------------------------------------------------------
+
+
+def tab_lookup(spark: SparkSession, folder: str, needle: str = "NFL") -> DataFrame:
+    return regions.tab_lookup(tables.workbooks(spark, folder), tables.sheet_tabs(spark, folder), needle)
+
+
+def layout_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.layout_lookup(tables.sheet_tabs(spark, folder), tables.sheet_layouts(spark, folder))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import value_text
 from rosterflow.operators import patch as P
+from rosterflow.operators.patch import merged_cells_sql
 
 CARDS_PER_BAND = 5
 GOLF_MARK = "GOLF"
@@ -185,3 +186,94 @@ def player_exposure(slots: DataFrame) -> DataFrame:
     )
     out = per_player.join(per_tab, ["book_id", "tab"])
     return out.withColumn("exposure", (F.col("entries") / F.col("tab_entries")).cast("double"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_TRACKED_SQL = """
+t AS (SELECT DISTINCT * FROM lineup_slots WHERE tracked),
+e AS (SELECT entry_id, book_id, tab, entry_seq, entrant, pmr, entry_rank, entry_pts,
+             count(*) AS n FROM t GROUP BY ALL),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY book_id, tab
+                   ORDER BY lower(entrant), entry_seq, entry_id) - 1 AS INTEGER) AS sort_pos FROM e)"""
+
+ENTRANT_ORDER_SQL = f"""WITH {_TRACKED_SQL}
+SELECT book_id, tab, entry_id, entry_seq, entrant, sort_pos FROM o"""
+
+_CARDS_SQL = """
+cards AS (
+  SELECT book_id, tab, entry_id, 0 AS card_row,
+         CASE WHEN contains(tab, 'GOLF')
+              THEN [entrant, NULL, 'PMR', CAST(pmr AS VARCHAR), NULL, NULL, NULL]
+              ELSE [entrant, NULL, 'PMR', CAST(pmr AS VARCHAR), NULL, NULL] END AS vals FROM e
+  UNION ALL
+  SELECT book_id, tab, entry_id, 1,
+         CASE WHEN contains(tab, 'GOLF') THEN ['Name', 'Salary', 'Pts', 'Value', 'Own', 'Pos', 'Score']
+              ELSE ['Pos', 'Name', 'Salary', 'Pts', 'Value', 'Own'] END FROM e
+  UNION ALL
+  SELECT book_id, tab, entry_id, CAST(n + 2 AS INTEGER),
+         CASE WHEN contains(tab, 'GOLF')
+              THEN ['rank', CAST(entry_rank AS VARCHAR), CAST(entry_pts AS VARCHAR), NULL, NULL, NULL, NULL]
+              ELSE ['rank', CAST(entry_rank AS VARCHAR), NULL, CAST(entry_pts AS VARCHAR), NULL, NULL] END
+  FROM e
+  UNION ALL
+  SELECT book_id, tab, entry_id,
+         CAST(1 + row_number() OVER (PARTITION BY entry_id ORDER BY slot) AS INTEGER),
+         CASE WHEN contains(tab, 'GOLF')
+              THEN [player, CAST(salary AS VARCHAR), CAST(fpts AS VARCHAR),
+                    CAST(player_value AS VARCHAR), ownership, NULL, NULL]
+              ELSE [pos, player, CAST(salary AS VARCHAR), CAST(fpts AS VARCHAR),
+                    CAST(player_value AS VARCHAR), ownership] END
+  FROM t)"""
+
+LINEUP_CARD_GOLF_SQL = f"""WITH {_TRACKED_SQL}, {_CARDS_SQL}
+SELECT book_id, tab, entry_id, card_row, vals FROM cards WHERE contains(tab, 'GOLF')"""
+
+LINEUP_CARD_GENERIC_SQL = f"""WITH {_TRACKED_SQL}, {_CARDS_SQL}
+SELECT book_id, tab, entry_id, card_row, vals FROM cards WHERE NOT contains(tab, 'GOLF')"""
+
+_TILE_SQL = f"""{_TRACKED_SQL}, {_CARDS_SQL},
+frames AS (
+  SELECT f.book_id, f.tab, f.n_max, l.r0, l.c0, l.r1, l.c1,
+         CASE WHEN contains(f.tab, 'GOLF') THEN 7 ELSE 6 END AS w
+  FROM (SELECT book_id, tab, max(n) AS n_max FROM e GROUP BY book_id, tab) f
+  LEFT JOIN (SELECT DISTINCT tab, r0, c0, r1, c1 FROM sheet_layouts WHERE region = 'lineups') l
+    ON f.tab = l.tab),
+placed AS (
+  SELECT c.book_id, c.tab, c.vals, o.sort_pos,
+         fr.r0 + (o.sort_pos % 5) * (fr.n_max + 4) + c.card_row AS row_no,
+         fr.c0 + (o.sort_pos // 5) * (fr.w + 1) AS left_col
+  FROM cards c JOIN o USING (entry_id) JOIN frames fr ON fr.book_id = c.book_id AND fr.tab = c.tab
+  WHERE fr.r0 IS NOT NULL),
+tile AS (
+  SELECT book_id, tab, CAST(row_no AS INTEGER) AS row_no, CAST(left_col + k - 1 AS INTEGER) AS col_no,
+         vals[k] AS value
+  FROM (SELECT *, unnest(generate_series(1, len(vals))) AS k FROM placed)
+  WHERE vals[k] IS NOT NULL
+  UNION ALL
+  SELECT book_id, tab, CAST(row_no AS INTEGER), CAST(left_col - 1 AS INTEGER), '' FROM placed
+  WHERE sort_pos >= 5),
+quarantine AS (
+  SELECT book_id, tab, 'unknown_sport' AS reason FROM frames WHERE r0 IS NULL
+  UNION ALL
+  SELECT DISTINCT t.book_id, t.tab, 'overflow' FROM tile t
+  JOIN frames f ON f.book_id = t.book_id AND f.tab = t.tab
+  WHERE t.row_no > f.r1 OR t.col_no > f.c1)"""
+
+LINEUP_TILE_SQL = f"WITH {_TILE_SQL} SELECT * FROM tile"
+LINEUP_QUARANTINE_SQL = f"WITH {_TILE_SQL} SELECT * FROM quarantine"
+
+LINEUP_REPORT_SQL = merged_cells_sql(
+    f"""WITH {_TILE_SQL}
+SELECT book_id, tab, row_no, col_no, value, 0 AS o1, 0 AS o2 FROM tile
+WHERE (book_id, tab) NOT IN (SELECT (book_id, tab) FROM quarantine)"""
+)
+WRITE_LINEUP_RANGE_SQL = LINEUP_REPORT_SQL
+
+PLAYER_EXPOSURE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM lineup_slots),
+pe AS (SELECT book_id, tab, player, count(DISTINCT entry_id) AS entries FROM s GROUP BY ALL),
+te AS (SELECT book_id, tab, count(DISTINCT entry_id) AS tab_entries FROM s GROUP BY ALL)
+SELECT pe.book_id, pe.tab, pe.player, pe.entries, te.tab_entries,
+       CAST(pe.entries AS DOUBLE) / te.tab_entries AS exposure
+FROM pe JOIN te USING (book_id, tab)"""

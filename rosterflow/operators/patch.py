@@ -138,3 +138,93 @@ def range_clear(cells: DataFrame, layouts: DataFrame, region: str) -> DataFrame:
     )
     cond = (F.col("tab") == F.col("_tab")) & in_region(F.col("row_no"), F.col("col_no"))
     return cells.join(bounds, cond, "left_anti")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+# The views are the stored tables under their own names. Each constant states the same result as
+# the operator above it, independently, for comparison in tests.
+
+LAYOUTS_SQL = "SELECT DISTINCT tab, region, r0, c0, r1, c1 FROM sheet_layouts"
+
+
+def merged_cells_sql(patch_sql: str) -> str:
+    """Cells after a patch given as SQL with columns (book_id, tab, row_no, col_no, value, o1, o2);
+    the greatest (o1, o2) wins per cell, '' deletes, stored cells are otherwise kept."""
+    return f"""
+WITH patch AS ({patch_sql}),
+win AS (
+  SELECT book_id, tab, row_no, col_no, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id, tab, row_no, col_no ORDER BY o1 DESC, o2 DESC) AS rn
+    FROM patch WHERE value IS NOT NULL) WHERE rn = 1)
+SELECT coalesce(w.book_id, c.book_id) AS book_id, coalesce(w.tab, c.tab) AS tab,
+       CAST(coalesce(w.row_no, c.row_no) AS INTEGER) AS row_no,
+       CAST(coalesce(w.col_no, c.col_no) AS INTEGER) AS col_no,
+       CASE WHEN w.book_id IS NOT NULL THEN w.value ELSE c.value END AS value
+FROM sheet_cells c FULL OUTER JOIN win w
+  ON c.book_id = w.book_id AND c.tab = w.tab AND c.row_no = w.row_no AND c.col_no = w.col_no
+WHERE w.book_id IS NULL OR w.value <> ''
+"""
+
+
+def _block_elements_sql(region_filter: str = "TRUE") -> str:
+    return f"""
+WITH lay AS ({LAYOUTS_SQL}),
+w AS (SELECT DISTINCT write_id, row_idx, book_id, tab, region, written_at, vals FROM cell_writes
+      WHERE {region_filter}),
+placed AS (SELECT w.*, lay.r0, lay.c0, lay.r1, lay.c1 FROM w LEFT JOIN lay USING (tab, region)),
+el AS (SELECT *, vals[j] AS value, r0 + row_idx AS row_no, c0 + j - 1 AS col_no
+       FROM (SELECT *, unnest(generate_series(1, len(vals))) AS j FROM placed)),
+rejected AS (
+  SELECT write_id, book_id, tab, region,
+         CASE WHEN bool_or(r0 IS NULL) THEN 'no_region' ELSE 'overflow' END AS reason
+  FROM (SELECT write_id, book_id, tab, region, r0, FALSE AS bad FROM placed
+        UNION ALL
+        SELECT write_id, book_id, tab, region, r0,
+               value IS NOT NULL AND (col_no > c1 OR (r1 IS NOT NULL AND row_no > r1)) AS bad
+        FROM el WHERE r0 IS NOT NULL)
+  GROUP BY write_id, book_id, tab, region
+  HAVING bool_or(r0 IS NULL) OR bool_or(bad))
+"""
+
+
+def block_write_sql(region_filter: str = "TRUE") -> str:
+    """Cells after applying the accepted block writes of cell_writes."""
+    patch_sql = f"""{_block_elements_sql(region_filter)}
+SELECT book_id, tab, row_no, col_no, value, written_at AS o1, write_id AS o2 FROM el
+WHERE value IS NOT NULL AND write_id NOT IN (SELECT write_id FROM rejected)"""
+    return merged_cells_sql(patch_sql)
+
+
+CELL_WRITE_APPLY_SQL = block_write_sql()
+WRITE_PLAYERS_SQL = block_write_sql("region = 'standings'")
+NON_CASHING_WRITE_SQL = block_write_sql("region = 'non_cashing'")
+TRAIN_WRITE_SQL = block_write_sql("region = 'train'")
+
+WRITE_OVERFLOW_CHECK_SQL = f"""{_block_elements_sql()}
+SELECT write_id, book_id, tab, region, reason FROM rejected"""
+
+WRITE_AUDIT_SQL = f"""{_block_elements_sql()}
+SELECT book_id, tab, region, count(DISTINCT write_id) AS writes,
+       CAST(sum(len(list_filter(vals, lambda x: x IS NOT NULL))) AS BIGINT) AS cells
+FROM (SELECT DISTINCT write_id, row_idx, book_id, tab, region, vals FROM cell_writes)
+WHERE write_id NOT IN (SELECT write_id FROM rejected)
+GROUP BY book_id, tab, region"""
+
+SKIP_EMPTY_UPDATE_SQL = """
+SELECT write_id, book_id, tab, region,
+       bool_and(len(list_filter(vals, lambda x: x IS NOT NULL)) = 0) AS empty
+FROM (SELECT DISTINCT write_id, row_idx, book_id, tab, region, vals FROM cell_writes)
+GROUP BY write_id, book_id, tab, region"""
+
+
+def range_clear_sql(region: str) -> str:
+    return f"""
+WITH reg AS (SELECT DISTINCT tab, r0, c0, r1, c1 FROM sheet_layouts WHERE region = '{region}')
+SELECT * FROM sheet_cells c
+WHERE NOT EXISTS (SELECT 1 FROM reg WHERE reg.tab = c.tab AND c.row_no >= reg.r0
+                  AND (reg.r1 IS NULL OR c.row_no <= reg.r1) AND c.col_no BETWEEN reg.c0 AND reg.c1)"""
+
+
+RANGE_CLEAR_SQL = range_clear_sql("standings")
+CLEAR_STANDINGS_SQL = range_clear_sql("standings")
+CLEAR_LINEUPS_SQL = range_clear_sql("lineups")

@@ -187,3 +187,25 @@ def unmatched_keys_approx(unmatched: DataFrame, workbooks: DataFrame, tournament
     return out.select(
         "tour", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+ALIAS_CHAIN_AUDIT_SQL = """
+WITH RECURSIVE walk(from_key, to_key, cur, path, hops, cyclic, moving) AS (
+  SELECT from_key, to_key, to_key, [from_key], 1, FALSE, TRUE FROM name_aliases
+  UNION ALL
+  SELECT w.from_key, w.to_key,
+         CASE WHEN list_contains(w.path, w.cur) THEN w.cur ELSE coalesce(a.to_key, w.cur) END,
+         CASE WHEN list_contains(w.path, w.cur) OR a.to_key IS NULL THEN w.path
+              ELSE list_append(w.path, w.cur) END,
+         CASE WHEN list_contains(w.path, w.cur) OR a.to_key IS NULL THEN w.hops ELSE w.hops + 1 END,
+         list_contains(w.path, w.cur),
+         NOT list_contains(w.path, w.cur) AND a.to_key IS NOT NULL
+  FROM walk w LEFT JOIN name_aliases a ON a.from_key = w.cur
+  WHERE w.moving)
+SELECT from_key, to_key,
+       CASE WHEN cyclic THEN NULL ELSE cur END AS final_key,
+       CAST(CASE WHEN cyclic THEN len(list_distinct(path)) ELSE hops END AS INTEGER) AS hops,
+       cyclic, cyclic OR hops > 1 AS chained
+FROM walk WHERE NOT moving"""

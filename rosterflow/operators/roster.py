@@ -122,3 +122,18 @@ def workbook_validation(
         .when(F.col("has_page").isNull(), "no_page")
     )
     return w.select("book_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+# DuckDB upper-cases 'ß' to 'ẞ' where Spark (like Python) gives 'SS'; the replace aligns them.
+ROSTER_KEY_SQL = f"""
+WITH roster AS ({cellsrc.ROSTER_FROM_SHEET_SQL})
+SELECT book_id, row_no, name, replace(replace(upper(name), 'ẞ', 'SS'), '-', '') AS player_key
+FROM roster"""
+
+EMPTY_ROSTER_CHECK_SQL = """
+WITH golf AS (SELECT * FROM sheet_cells WHERE tab = 'GOLF' AND col_no BETWEEN 1 AND 5)
+SELECT book_id FROM workbooks w
+WHERE EXISTS (SELECT 1 FROM golf g WHERE g.book_id = w.book_id AND g.row_no = 1 AND g.value = 'Name')
+  AND NOT EXISTS (SELECT 1 FROM golf g WHERE g.book_id = w.book_id AND g.row_no >= 2)"""

@@ -21,8 +21,8 @@ CUTLINE_ROW, CUTLINE_VALUE_COL, CUTLINE_PERCENT_COL = 4, 12, 14  # L4 and N4
 class RefreshInputs:
     """The shared pieces of a refresh: parsed pages, current pages, board and roster matches."""
 
-    def __init__(self, snapshots, aliases, workbooks, cells, tabs=None):
-        self.parsed = pages.distinct_pages(snapshots)
+    def __init__(self, parsed, aliases, workbooks, cells, tabs=None):
+        self.parsed = parsed
         self.page_keys = pages.current_page_keys(self.parsed)
         self.board = R.current_board(self.parsed, aliases)
         self.cells = cells

@@ -107,3 +107,51 @@ def roster_from_sheet(cells: DataFrame) -> DataFrame:
     return named.select(
         "book_id", F.col("row_no").cast("int"), F.coalesce("value", F.lit("")).alias("name")
     )
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+
+def range_read_sql(region: str) -> str:
+    return f"""
+WITH reg AS (SELECT DISTINCT tab, r0, c0, r1, c1 FROM sheet_layouts WHERE region = '{region}'),
+inside AS (
+  SELECT c.book_id, c.tab, c.row_no, c.col_no, c.value, reg.r0, reg.c0
+  FROM sheet_cells c JOIN reg ON c.tab = reg.tab
+  WHERE c.row_no >= reg.r0 AND (reg.r1 IS NULL OR c.row_no <= reg.r1)
+    AND c.col_no BETWEEN reg.c0 AND reg.c1),
+byrow AS (
+  SELECT book_id, tab, row_no, r0, c0, max(col_no) AS last_col,
+         list({{'col_no': col_no, 'value': value}}) AS cs
+  FROM inside GROUP BY book_id, tab, row_no, r0, c0)
+SELECT book_id, tab, CAST(row_no - r0 AS INTEGER) AS row_idx,
+       list_transform(generate_series(c0, last_col),
+                      lambda x: coalesce(list_filter(cs, lambda s: s.col_no = x)[1].value, '')) AS vals
+FROM byrow"""
+
+
+RANGE_READ_SQL = range_read_sql("standings")
+LINEUP_RANGE_READ_SQL = range_read_sql("lineups")
+
+STANDINGS_TABLE_SQL = """
+WITH lay AS (SELECT DISTINCT tab, region, r0, c0, r1, c1 FROM sheet_layouts),
+hdr AS (SELECT c.book_id, c.tab, c.col_no, c.value AS header FROM sheet_cells c
+        JOIN lay ON lay.region = 'header' AND lay.tab = c.tab
+        WHERE c.row_no BETWEEN lay.r0 AND lay.r1 AND c.col_no BETWEEN lay.c0 AND lay.c1),
+body AS (SELECT c.* FROM sheet_cells c
+         JOIN lay ON lay.region = 'standings' AND lay.tab = c.tab
+         WHERE c.row_no >= lay.r0 AND (lay.r1 IS NULL OR c.row_no <= lay.r1)
+           AND c.col_no BETWEEN lay.c0 AND lay.c1)
+SELECT b.book_id, b.tab, b.row_no, b.col_no, h.header, b.value
+FROM body b JOIN hdr h ON b.book_id = h.book_id AND b.tab = h.tab AND b.col_no = h.col_no"""
+
+ROSTER_FROM_SHEET_SQL = """
+WITH golf AS (SELECT * FROM sheet_cells WHERE tab = 'GOLF' AND col_no BETWEEN 1 AND 5),
+namecol AS (SELECT book_id, min(col_no) AS name_col FROM golf
+            WHERE row_no = 1 AND value = 'Name' GROUP BY book_id),
+extent AS (SELECT book_id, max(row_no) AS last_row FROM golf WHERE row_no >= 2 GROUP BY book_id),
+frame AS (SELECT n.book_id, n.name_col, unnest(generate_series(2, e.last_row)) AS row_no
+          FROM namecol n JOIN extent e USING (book_id))
+SELECT f.book_id, CAST(f.row_no AS INTEGER) AS row_no, coalesce(g.value, '') AS name
+FROM frame f LEFT JOIN golf g
+  ON g.book_id = f.book_id AND g.row_no = f.row_no AND g.col_no = f.name_col"""
