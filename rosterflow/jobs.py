@@ -260,34 +260,36 @@ def cell_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entrant_order(spark: SparkSession, folder: str) -> DataFrame:
-    entries = lineups.tracked_entries(tables.lineup_slots(spark, folder))
+    entries = lineups.tracked_entries(tables.lineup_slots(spark, folder, tracked_only=True))
     return lineups.entrant_order(entries).select(
         "book_id", "tab", "entry_id", "entry_seq", "entrant", "sort_pos"
     )
 
 
 def lineup_card_golf(spark: SparkSession, folder: str) -> DataFrame:
-    return lineups.lineup_cards(tables.lineup_slots(spark, folder), golf=True)
+    return lineups.lineup_cards(tables.lineup_slots(spark, folder, tracked_only=True), golf=True)
 
 
 def lineup_card_generic(spark: SparkSession, folder: str) -> DataFrame:
-    return lineups.lineup_cards(tables.lineup_slots(spark, folder), golf=False)
+    return lineups.lineup_cards(tables.lineup_slots(spark, folder, tracked_only=True), golf=False)
 
 
 def lineup_tile(spark: SparkSession, folder: str) -> DataFrame:
-    return lineups.lineup_tile(tables.lineup_slots(spark, folder), tables.sheet_layouts(spark, folder))
+    return lineups.lineup_tile(
+        tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
+    )
 
 
 def lineup_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.lineup_quarantine(
-        tables.lineup_slots(spark, folder), tables.sheet_layouts(spark, folder)
+        tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
     )
 
 
 def _lineup_report(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.lineup_report(
         tables.sheet_cells(spark, folder),
-        tables.lineup_slots(spark, folder),
+        tables.lineup_slots(spark, folder, tracked_only=True),
         tables.sheet_layouts(spark, folder),
     )
 
@@ -302,7 +304,9 @@ def write_lineup_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return lineups.player_exposure(tables.lineup_slots(spark, folder))
+    # Exposure counts distinct (entry, player) pairs, so copies need no separate removal and
+    # only four columns are read.
+    return lineups.player_exposure(tables.read_table(spark, folder, "lineup_slots"))
 
 
 # ---- contest headers ----------------------------------------------------------------------------
@@ -345,7 +349,7 @@ def full_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = _refresh_inputs(spark, folder)
     layouts = tables.sheet_layouts(spark, folder)
-    slots = tables.lineup_slots(spark, folder)
+    slots = tables.lineup_slots(spark, folder, tracked_only=True)
     heads = contests.header_patch(tables.contest_details(spark, folder), layouts)
     cards = lineups.lineup_report_patch(slots, layouts)
     full = refresh.full_refresh_patch(inputs, heads, cards)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import value_text
 from rosterflow.operators import patch as P
 from rosterflow.operators.patch import merged_cells_sql
+from rosterflow.session import materialize
 
 CARDS_PER_BAND = 5
 GOLF_MARK = "GOLF"
 GOLF_HEADER = ["Name", "Salary", "Pts", "Value", "Own", "Pos", "Score"]
 GENERIC_HEADER = ["Pos", "Name", "Salary", "Pts", "Value", "Own"]
 
-ENTRY_COLUMNS = ["entry_id", "book_id", "tab", "entry_seq", "entrant", "pmr", "entry_rank", "entry_pts"]
+ENTRY_KEY = ["entry_id", "book_id", "tab", "entry_seq", "entrant", "entry_rank", "entry_pts"]
 
 
 def _text(df: DataFrame, name: str):
@@ -35,10 +36,19 @@ def _null():
     return F.lit(None).cast("string")
 
 
+def tracked_slots(slots: DataFrame) -> DataFrame:
+    """Slots of tracked entries, computed once for the several branches of a report."""
+    return materialize(slots.where(F.col("tracked")))
+
+
 def tracked_entries(slots: DataFrame) -> DataFrame:
-    """One row per tracked entry with its slot count n."""
+    """One row per tracked entry with its slot count n.
+
+    An entry's pmr is repeated on each of its slots and may be missing on some of them; the
+    entry keeps the value its slots carry.
+    """
     tracked = slots.where(F.col("tracked"))
-    return tracked.groupBy(*ENTRY_COLUMNS).agg(F.count("*").alias("n"))
+    return tracked.groupBy(*ENTRY_KEY).agg(F.count("*").alias("n"), F.max("pmr").alias("pmr"))
 
 
 def entrant_order(entries: DataFrame) -> DataFrame:
@@ -56,8 +66,8 @@ def lineup_cards(slots: DataFrame, golf: bool | None = None) -> DataFrame:
 
     ``golf`` True keeps golf tabs, False the others, None builds both kinds.
     """
-    entries = tracked_entries(slots)
     tracked = slots.where(F.col("tracked"))
+    entries = tracked_entries(tracked)
     if golf is not None:
         keep = _is_golf() if golf else ~_is_golf()
         entries = entries.where(keep)
@@ -110,11 +120,11 @@ def _tab_frames(entries: DataFrame, layouts: DataFrame) -> DataFrame:
     return per_tab.join(regions, "tab", "left").withColumn("w", width)
 
 
-def lineup_tile(slots: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Tiled cells (book_id, tab, row_no, col_no, value) of every tab with a lineup region."""
-    entries = entrant_order(tracked_entries(slots))
+def _tile_with_bounds(tracked: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tile cells of every tab with a lineup region, with the region's r1 and c1 attached."""
+    entries = entrant_order(tracked_entries(tracked))
     frames = _tab_frames(entries, layouts).where(F.col("r0").isNotNull())
-    cards = lineup_cards(slots)
+    cards = lineup_cards(tracked)
     placed = (
         cards.join(entries.select("entry_id", "sort_pos"), "entry_id")
         .join(frames, ["book_id", "tab"])
@@ -127,13 +137,19 @@ def lineup_tile(slots: DataFrame, layouts: DataFrame) -> DataFrame:
         .withColumn("left", F.col("c0") + F.col("band") * (F.col("w") + 1))
     )
     elems = placed.select(
-        "book_id", "tab", "row_no", "left", "band", F.posexplode("vals").alias("c", "value")
+        "book_id", "tab", "row_no", "left", "r1", "c1", F.posexplode("vals").alias("c", "value")
     )
     card_cells = elems.where(F.col("value").isNotNull()).select(
-        "book_id", "tab", "row_no", (F.col("left") + F.col("c")).alias("col_no"), "value"
+        "book_id", "tab", "row_no", (F.col("left") + F.col("c")).alias("col_no"), "value", "r1", "c1"
     )
     spacers = placed.where(F.col("band") >= 1).select(
-        "book_id", "tab", "row_no", (F.col("left") - 1).alias("col_no"), F.lit("").alias("value")
+        "book_id",
+        "tab",
+        "row_no",
+        (F.col("left") - 1).alias("col_no"),
+        F.lit("").alias("value"),
+        "r1",
+        "c1",
     )
     return card_cells.unionByName(spacers).select(
         "book_id",
@@ -141,21 +157,25 @@ def lineup_tile(slots: DataFrame, layouts: DataFrame) -> DataFrame:
         F.col("row_no").cast("int"),
         F.col("col_no").cast("int"),
         "value",
+        ((F.col("row_no") > F.col("r1")) | (F.col("col_no") > F.col("c1"))).alias("outside"),
     )
 
 
+def lineup_tile(slots: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiled cells (book_id, tab, row_no, col_no, value) of every tab with a lineup region."""
+    return _tile_with_bounds(tracked_slots(slots), layouts).drop("outside")
+
+
 def lineup_quarantine(slots: DataFrame, layouts: DataFrame) -> DataFrame:
     """Tabs whose tracked lineups cannot be laid out: unknown sport, or a card outside the region."""
-    entries = tracked_entries(slots)
-    frames = _tab_frames(entries, layouts)
+    tracked = tracked_slots(slots)
+    frames = _tab_frames(tracked_entries(tracked), layouts)
     unknown = frames.where(F.col("r0").isNull()).select(
         "book_id", "tab", F.lit("unknown_sport").alias("reason")
     )
-    bounds = frames.where(F.col("r0").isNotNull()).select("book_id", "tab", "r1", "c1")
     outside = (
-        lineup_tile(slots, layouts)
-        .join(bounds, ["book_id", "tab"])
-        .where((F.col("row_no") > F.col("r1")) | (F.col("col_no") > F.col("c1")))
+        _tile_with_bounds(tracked, layouts)
+        .where(F.col("outside"))
         .select("book_id", "tab")
         .distinct()
         .withColumn("reason", F.lit("overflow"))
@@ -164,10 +184,15 @@ def lineup_quarantine(slots: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def lineup_report_patch(slots: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Tile cells of every tab that is not quarantined, as a patch."""
-    rejected = lineup_quarantine(slots, layouts).select("book_id", "tab")
-    cells = lineup_tile(slots, layouts).join(rejected, ["book_id", "tab"], "left_anti")
-    return P.cells_patch(cells, F.lit(0))
+    """Tile cells of every tab none of whose cells falls outside its region, as a patch.
+
+    Tabs without a lineup region have no tile and write nothing. The per-tab check is a window
+    over one tab's tile cells, so the tile is computed once.
+    """
+    tile = _tile_with_bounds(tracked_slots(slots), layouts)
+    tab = Window.partitionBy("book_id", "tab")
+    fits = tile.withColumn("_bad", F.max(F.col("outside").cast("int")).over(tab)).where("_bad = 0")
+    return P.cells_patch(fits, F.lit(0))
 
 
 def lineup_report(cells: DataFrame, slots: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -192,8 +217,9 @@ def player_exposure(slots: DataFrame) -> DataFrame:
 
 _TRACKED_SQL = """
 t AS (SELECT DISTINCT * FROM lineup_slots WHERE tracked),
-e AS (SELECT entry_id, book_id, tab, entry_seq, entrant, pmr, entry_rank, entry_pts,
-             count(*) AS n FROM t GROUP BY ALL),
+e AS (SELECT entry_id, book_id, tab, entry_seq, entrant, entry_rank, entry_pts,
+             max(pmr) AS pmr, count(*) AS n FROM t
+      GROUP BY entry_id, book_id, tab, entry_seq, entrant, entry_rank, entry_pts),
 o AS (SELECT *, CAST(row_number() OVER (PARTITION BY book_id, tab
                    ORDER BY lower(entrant), entry_seq, entry_id) - 1 AS INTEGER) AS sort_pos FROM e)"""
 
