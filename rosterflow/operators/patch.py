@@ -3,9 +3,9 @@
 Write rules for every element written to a cell: NULL leaves the cell, '' deletes it, any other
 text replaces it; cells outside a block are untouched. A patch is a DataFrame of
 ``(book_id, tab, row_no, col_no, value, ord)`` where ``ord`` is an orderable column (later wins).
-``merge_patch`` folds a patch into the cells in one shuffle: the stored cells and the patch are
-unioned and each cell keeps its latest value through a map-side-combined aggregation, so many
-writes to one cell (retries, overlapping blocks) never meet in one task.
+``merge_patch`` picks each written cell's latest value from the patch alone (a map-side-combined
+aggregation, so many writes to one cell never meet in one task), then replaces those cells in the
+stored table with an anti-join that needs no shuffle of the stored cells when the patch is small.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.session import broadcast_if_small, materialize
 from rosterflow.sources.cells import in_region
 
 CELL_KEY = ["book_id", "tab", "row_no", "col_no"]
@@ -31,28 +32,27 @@ def cells_patch(df: DataFrame, ord_col: Column) -> DataFrame:
     )
 
 
+def patch_winners(patch: DataFrame) -> DataFrame:
+    """The winning write of every cell a patch touches, one row per cell ('' for a deletion).
+
+    Only the patch is shuffled here; many writes to one cell are combined map-side.
+    """
+    return patch.groupBy(*CELL_KEY).agg(F.max_by("value", "ord").alias("value"))
+
+
 def merge_patch(cells: DataFrame, patch: DataFrame) -> DataFrame:
     """The cells table after applying ``patch`` (later ``ord`` wins per cell).
 
-    Stored cells rank below every patch row. A winning '' removes the cell; stored cells are
-    otherwise kept exactly as they are.
+    The winners are computed from the patch alone and stored once. Stored cells the patch
+    touches are dropped with an anti-join on the cell key, and the non-empty winners are added.
+    When the stored winners measure under the broadcast threshold they are broadcast and the
+    stored cells are never shuffled; a larger patch falls back to a sort-merge join. Untouched
+    cells stay byte for byte.
     """
-    stored = cells.select(
-        *CELL_KEY,
-        "value",
-        F.struct(F.lit(0).alias("stage"), F.lit(None).cast(patch.schema["ord"].dataType).alias("o")).alias("ord"),
-    )
-    written = patch.select(
-        *CELL_KEY,
-        F.when(F.col("value") != "", F.col("value")).alias("value"),  # NULL marks a deletion
-        F.struct(F.lit(1).alias("stage"), F.col("ord").alias("o")).alias("ord"),
-    )
-    merged = (
-        stored.unionByName(written)
-        .groupBy(*CELL_KEY)
-        .agg(F.max_by("value", "ord").alias("value"))
-    )
-    return merged.where(F.col("value").isNotNull())
+    winners = materialize(patch_winners(patch))
+    touched = broadcast_if_small(winners.select(*CELL_KEY))
+    kept = cells.select(*CELL_COLUMNS).join(touched, CELL_KEY, "left_anti")
+    return kept.unionByName(winners.where(F.col("value") != ""))
 
 
 def block_elements(blocks: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "rosterflow"):
@@ -64,3 +66,41 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+_BYTE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
+               "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast join threshold in bytes (-1 when broadcasting is switched off)."""
+    raw = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB") or "").strip().lower()
+    digits = raw.rstrip("abcdefghijklmnopqrstuvwxyz")
+    unit = raw[len(digits):] or "b"
+    try:
+        return int(float(digits) * _BYTE_UNITS[unit])
+    except (KeyError, ValueError):
+        return -1
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint when its measured size is under the broadcast threshold.
+
+    Meant for stored (checkpointed) results, whose size the planner cannot see: one aggregate
+    over the stored rows measures their bytes (string lengths plus eight bytes per other column
+    and row overhead). Above the threshold the planner keeps its shuffle join.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    if limit <= 0:
+        return df
+    per_col = [
+        F.coalesce(F.length(F.col(f.name)).cast("long"), F.lit(0))
+        if isinstance(f.dataType, T.StringType)
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    size_expr = F.lit(16)
+    for c in per_col:
+        size_expr = size_expr + c
+    size = df.agg(F.sum(size_expr).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(df) if size <= limit else df

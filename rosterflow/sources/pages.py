@@ -36,9 +36,28 @@ def parsed_schema(fetched_at_type: T.DataType) -> T.StructType:
     )
 
 
+def _spread_for_parsing(src: DataFrame) -> DataFrame:
+    """Give the CPU-bound parse at least one task per core.
+
+    A large page table is read in many splits and parsed where it lies, with no shuffle of raw
+    html. A table stored in fewer splits than the session has cores (one big row group, a few
+    files) would parse on a few tasks while the rest idle, so only then are the pages spread by
+    snapshot_id, which keeps the copies of a snapshot together.
+    """
+    spark = src.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = src.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return src
+    if splits >= cores:
+        return src
+    return src.repartition(cores, "snapshot_id")
+
+
 def parse_pages(snapshots: DataFrame) -> DataFrame:
     """One parsed row per input row (repeats included); the html column is dropped."""
-    src = snapshots.select("snapshot_id", "event_id", "fetched_at", "html")
+    src = _spread_for_parsing(snapshots.select("snapshot_id", "event_id", "fetched_at", "html"))
     schema = parsed_schema(src.schema["fetched_at"].dataType)
     return src.mapInArrow(html_extract.parse_arrow_batches, schema)
 
