@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.names import fold_ws
-from rosterflow.operators import keys
+from rosterflow.operators import keys, ordinals
 from rosterflow.session import materialize
 from rosterflow.sources import pages
 
@@ -47,23 +47,20 @@ def board_completeness(
 
 def player_board_history(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     """Deduplicated board rows of every usable snapshot with the event sequence number and the
-    player's place in the nearest earlier snapshot that lists them."""
+    player's place in the nearest earlier snapshot that lists them.
+
+    One event may hold most of the pages, so neither the snapshot numbering nor the previous
+    place uses a window over a whole event or a whole (event, player) history; both are computed
+    over range pieces (see ``operators.ordinals``).
+    """
     rows = keys.board_dedup(pages.leaderboard_rows(parsed), aliases)
     snaps = parsed.where(F.col("board_reason").isNull()).select("event_id", "snapshot_id", "fetched_at")
-    seq_w = Window.partitionBy("event_id").orderBy("fetched_at", "snapshot_id")
-    seqs = snaps.withColumn("seq", (F.row_number().over(seq_w) - 1).cast("int"))
-    hist = rows.join(seqs, ["event_id", "snapshot_id"])
-    prev_w = Window.partitionBy("event_id", "player_key").orderBy("seq")
-    return hist.select(
-        "event_id",
-        "snapshot_id",
-        "seq",
-        "fetched_at",
-        "player_key",
-        "place",
-        "total_score",
-        F.lag("place").over(prev_w).alias("prev_place"),
+    seqs = ordinals.group_row_numbers(snaps, ["event_id"], ["fetched_at", "snapshot_id"], "seq")
+    hist = rows.join(seqs.withColumn("seq", F.col("seq").cast("int")), ["event_id", "snapshot_id"])
+    lines = hist.select(
+        "event_id", "snapshot_id", "seq", "fetched_at", "player_key", "place", "total_score"
     )
+    return ordinals.group_lag(lines, ["event_id", "player_key"], ["seq"], "place", "prev_place")
 
 
 def _delete_one(arr: Column) -> Column:
