@@ -6,10 +6,11 @@
 * alias chains: where single-step aliasing differs from following the chain, and cycles;
 * approximate distinct unmatched keys per tour.
 
-The name suggestions never compare all pairs of an event: both sides are expanded into their
-deletion neighbourhoods (every string obtained by deleting up to 3 characters). Two strings within
-edit distance 3 always share such a variant, so an equi-join on (event, variant) finds every
-candidate exactly, and the true distance is then computed on the candidates only.
+The name suggestions never compare all pairs of an event. A board key cut into four parts keeps
+one part intact in any key within edit distance 3, shifted by at most 3 positions, so an
+equi-join on (event, board length, part number, part text) finds every candidate exactly; board
+keys shorter than four characters join on shared deletion variants instead. The true distance is
+computed on the candidates only, once per distinct (event, key).
 """
 
 from __future__ import annotations
@@ -84,41 +85,105 @@ def deletion_neighbourhood(s: Column, depth: int = MAX_SUGGESTION_DISTANCE) -> C
     return arr
 
 
-def unmatched_name_suggestions(unmatched: DataFrame, board: DataFrame) -> DataFrame:
-    """unmatched: (book_id, row_no, player_key, event_id); board: current board rows."""
-    left = unmatched.select(
-        "book_id", "row_no", "player_key", "event_id", fold_ws(F.col("player_key")).alias("norm")
+SEGMENTS = MAX_SUGGESTION_DISTANCE + 1
+
+
+def _segment(length: Column, i: Column):
+    """Start (0-based) and length of segment ``i`` when a string of ``length`` is cut into
+    SEGMENTS contiguous parts, the longer parts last."""
+    q, r = F.floor(length / SEGMENTS).cast("int"), (length % SEGMENTS).cast("int")
+    longer = i >= F.lit(SEGMENTS) - r
+    start = i * q + F.greatest(F.lit(0), i - (F.lit(SEGMENTS) - r))
+    return start, q + F.when(longer, 1).otherwise(0)
+
+
+def _segment_candidates(probes: DataFrame, board: DataFrame) -> DataFrame:
+    """Candidate pairs for board keys of SEGMENTS characters or more.
+
+    Cut a board key into SEGMENTS parts: a key within distance 3 keeps one part intact, at a
+    position shifted by at most 3. Each board key gives SEGMENTS rows; each probe key gives, per
+    possible board length, the substrings at those shifted positions.
+    """
+    k = MAX_SUGGESTION_DISTANCE
+    parts = board.where(F.length("snorm") >= SEGMENTS).select(
+        "event_id", "suggestion", "snorm", F.length("snorm").alias("blen"),
+        F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("seg"),
     )
-    right = board.select(
-        "event_id", F.col("player_key").alias("suggestion"), fold_ws(F.col("player_key")).alias("snorm")
-    ).distinct()
-    # Keys within distance 3 differ in length by at most 3: a key longer than every key on the
-    # other side plus 3 has no candidate, so it is never expanded.
-    left_len = left.groupBy("event_id").agg(F.max(F.length("norm")).alias("_lmax"))
-    right_len = right.groupBy("event_id").agg(F.max(F.length("snorm")).alias("_rmax"))
-    slack = MAX_SUGGESTION_DISTANCE
-    left = left.join(right_len, "event_id").where(F.length("norm") <= F.col("_rmax") + slack)
-    right = right.join(left_len, "event_id").where(F.length("snorm") <= F.col("_lmax") + slack)
-    lv = left.select(
-        "book_id", "row_no", "player_key", "event_id", "norm",
-        F.explode(deletion_neighbourhood(F.col("norm"))).alias("variant"),
-    )
-    rv = right.select(
+    b_start, b_len = _segment(F.col("blen"), F.col("seg"))
+    parts = parts.select(
+        "event_id", "suggestion", "snorm", "blen", "seg",
+        F.substring("snorm", b_start + 1, b_len).alias("piece"),
+    )
+    la = F.length("norm")
+    looks = probes.select(
+        "event_id", "norm",
+        F.explode(F.sequence(F.greatest(F.lit(SEGMENTS), la - k), la + k)).alias("blen"),
+    ).where(F.col("blen") >= SEGMENTS)
+    looks = looks.select(
+        "event_id", "norm", "blen",
+        F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("seg"),
+    )
+    p_start, p_len = _segment(F.col("blen"), F.col("seg"))
+    looks = looks.select(
+        "event_id", "norm", "blen", "seg", p_len.alias("plen"),
+        F.explode(F.sequence(p_start - k, p_start + k)).alias("pos"),
+    ).where((F.col("pos") >= 0) & (F.col("pos") + F.col("plen") <= F.length("norm")))
+    looks = looks.select(
+        "event_id", "norm", "blen", "seg",
+        F.substring("norm", F.col("pos") + 1, F.col("plen")).alias("piece"),
+    )
+    return looks.join(parts, ["event_id", "blen", "seg", "piece"]).select(
+        "event_id", "norm", "suggestion", "snorm"
+    )
+
+
+def _short_candidates(probes: DataFrame, board: DataFrame) -> DataFrame:
+    """Candidate pairs for board keys shorter than SEGMENTS characters: both sides share a
+    variant made by deleting at most 3 characters; such short keys have few variants, and only
+    probe keys of at most SEGMENTS - 1 + 3 characters can be within reach."""
+    k = MAX_SUGGESTION_DISTANCE
+    short = board.where(F.length("snorm") < SEGMENTS).select(
         "event_id", "suggestion", "snorm",
         F.explode(deletion_neighbourhood(F.col("snorm"))).alias("variant"),
     )
-    cand = (
-        lv.join(rv, ["event_id", "variant"])
-        .select("book_id", "row_no", "player_key", "norm", "suggestion", "snorm")
-        .distinct()
+    near = probes.where(F.length("norm") <= SEGMENTS - 1 + k).select(
+        "event_id", "norm", F.explode(deletion_neighbourhood(F.col("norm"))).alias("variant")
     )
+    return near.join(short, ["event_id", "variant"]).select("event_id", "norm", "suggestion", "snorm")
+
+
+def name_suggestions(probes: DataFrame, board: DataFrame) -> DataFrame:
+    """Closest board keys (distance at most 3, ties kept) for each distinct (event_id, norm).
+
+    probes: (event_id, norm); board: (event_id, suggestion, snorm). Exact: every pair within
+    distance 3 is a candidate of one of the two joins, and the distance is then computed.
+    """
+    cand = _segment_candidates(probes, board).unionByName(_short_candidates(probes, board)).distinct()
     scored = cand.withColumn(
         "distance", F.levenshtein("norm", "snorm", MAX_SUGGESTION_DISTANCE)
     ).where((F.col("distance") >= 0) & (F.col("distance") <= MAX_SUGGESTION_DISTANCE))
-    best_w = Window.partitionBy("book_id", "row_no")
-    best = scored.withColumn("_best", F.min("distance").over(best_w))
+    best = scored.withColumn("_best", F.min("distance").over(Window.partitionBy("event_id", "norm")))
     return best.where(F.col("distance") == F.col("_best")).select(
-        "book_id", "row_no", "player_key", "suggestion", F.col("distance").cast("int")
+        "event_id", "norm", "suggestion", F.col("distance").cast("int")
+    )
+
+
+def unmatched_name_suggestions(unmatched: DataFrame, board: DataFrame) -> DataFrame:
+    """unmatched: (book_id, row_no, player_key, event_id); board: current board rows.
+
+    Suggestions are found once per distinct (event, folded key), however many workbooks share
+    the miss, and then joined back to the roster rows.
+    """
+    rows = unmatched.select(
+        "book_id", "row_no", "player_key", "event_id", fold_ws(F.col("player_key")).alias("norm")
+    )
+    probes = rows.select("event_id", "norm").distinct()
+    keys_ = board.select(
+        "event_id", F.col("player_key").alias("suggestion"), fold_ws(F.col("player_key")).alias("snorm")
+    ).distinct()
+    found = name_suggestions(probes, keys_)
+    return rows.join(found, ["event_id", "norm"]).select(
+        "book_id", "row_no", "player_key", "suggestion", "distance"
     )
 
 
