@@ -8,6 +8,7 @@ context); a folder of our own is created only for a local master where nothing i
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,13 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for reuse by several branches of a plan.
 
-    With a shared checkpoint folder this is a reliable checkpoint (it survives lost executors
-    and cuts the lineage); without one the rows are persisted to memory and disk and can be
+    With a shared checkpoint folder the rows are written there as a Parquet table and read back:
+    one job, the lineage is cut, the result survives lost executors, and later reads prune
+    columns and push filters down (a plain ``checkpoint`` would compute the plan twice, once to
+    count and once to save). Without one the rows are persisted to memory and disk and can be
     recomputed from their lineage.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/rosterflow-stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 _BYTE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,

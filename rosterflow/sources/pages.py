@@ -1,8 +1,8 @@
 """Saved live pages: parse once, quarantine bad pages, pick each event's current page.
 
-``parse_pages`` is the single Python pass of the library (``mapInArrow`` over Arrow batches, no
-shuffle). Its output keeps one row per page with the board and the cut line as arrays, so the
-pages are parsed once and every later step is a built-in Spark operator over the parsed rows.
+``parse_pages`` is the single Python pass of the library (``mapInArrow`` over Arrow batches). Its
+output keeps one row per page with the board and the cut line as arrays, so the pages are parsed
+once and every later step is a built-in Spark operator over the parsed rows.
 """
 
 from __future__ import annotations
@@ -36,13 +36,16 @@ def parsed_schema(fetched_at_type: T.DataType) -> T.StructType:
     )
 
 
+TASKS_PER_CORE = 4
+
+
 def _spread_for_parsing(src: DataFrame) -> DataFrame:
-    """Give the CPU-bound parse at least one task per core.
+    """Give the CPU-bound parse enough tasks to keep every core busy.
 
     A large page table is read in many splits and parsed where it lies, with no shuffle of raw
     html. A table stored in fewer splits than the session has cores (one big row group, a few
     files) would parse on a few tasks while the rest idle, so only then are the pages spread by
-    snapshot_id, which keeps the copies of a snapshot together.
+    snapshot_id over several tasks per core, which keeps the copies of a snapshot together.
     """
     spark = src.sparkSession
     try:
@@ -52,7 +55,8 @@ def _spread_for_parsing(src: DataFrame) -> DataFrame:
         return src
     if splits >= cores:
         return src
-    return src.repartition(cores, "snapshot_id")
+    # Several tasks per core even out pages of uneven size.
+    return src.repartition(cores * TASKS_PER_CORE, "snapshot_id")
 
 
 def parse_pages(snapshots: DataFrame) -> DataFrame:
@@ -66,8 +70,8 @@ def distinct_pages(snapshots: DataFrame, reuse: bool = True) -> DataFrame:
     """Parsed pages, one row per snapshot_id.
 
     Pages are parsed before repeats are removed, so the shuffle carries parsed rows rather than
-    raw html. With ``reuse`` the result is materialized once (checkpoint) for the several
-    branches that read it.
+    raw html. With ``reuse`` the result is stored once (see ``session.materialize``) for the
+    several branches that read it.
     """
     parsed = parse_pages(snapshots).dropDuplicates(["snapshot_id"])
     return materialize(parsed) if reuse else parsed
