@@ -351,14 +351,11 @@ def full_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
     layouts = tables.sheet_layouts(spark, folder)
     slots = tables.lineup_slots(spark, folder, tracked_only=True)
     heads = contests.header_patch(tables.contest_details(spark, folder), layouts)
-    cards = lineups.lineup_report_patch(slots, layouts)
-    full = refresh.full_refresh_patch(inputs, heads, cards)
+    laid_out = lineups.LineupLayout(slots, layouts)
+    full = refresh.full_refresh_patch(inputs, heads, laid_out.report_patch())
     store.write_new_table(pages.page_quarantine(inputs.parsed), "page_quarantine")
-    store.write_new_table(
-        roster.workbook_validation(inputs.workbooks, inputs.tabs, inputs.cells, inputs.page_keys),
-        "workbook_quarantine",
-    )
-    store.write_new_table(lineups.lineup_quarantine(slots, layouts), "lineup_quarantine")
+    store.write_new_table(inputs.rejected_books, "workbook_quarantine")
+    store.write_new_table(laid_out.quarantine(), "lineup_quarantine")
     written = store.write_new_table(full, "refresh_patch")
     store.write_new_table(refresh.patch_audit(written, layouts), "refresh_audit")
     return store.write_new_table(patch.merge_patch(inputs.cells, written), "cells")

@@ -166,33 +166,45 @@ def lineup_tile(slots: DataFrame, layouts: DataFrame) -> DataFrame:
     return _tile_with_bounds(tracked_slots(slots), layouts).drop("outside")
 
 
+class LineupLayout:
+    """The tracked lineups of every tab laid out once: tile cells with their bounds check, and
+    the per-tab frames. The quarantine and the report patch are both read from it."""
+
+    def __init__(self, slots: DataFrame, layouts: DataFrame):
+        tracked = tracked_slots(slots)
+        self.frames = _tab_frames(tracked_entries(tracked), layouts)
+        self.tile = materialize(_tile_with_bounds(tracked, layouts))
+
+    def quarantine(self) -> DataFrame:
+        """Tabs whose tracked lineups cannot be laid out: unknown sport, or a card outside the
+        region."""
+        unknown = self.frames.where(F.col("r0").isNull()).select(
+            "book_id", "tab", F.lit("unknown_sport").alias("reason")
+        )
+        outside = (
+            self.tile.where(F.col("outside"))
+            .select("book_id", "tab")
+            .distinct()
+            .withColumn("reason", F.lit("overflow"))
+        )
+        return unknown.unionByName(outside)
+
+    def report_patch(self) -> DataFrame:
+        """Tile cells of every tab none of whose cells falls outside its region, as a patch.
+
+        Tabs without a lineup region have no tile and write nothing.
+        """
+        bad = self.tile.where(F.col("outside")).select("book_id", "tab").distinct()
+        fits = self.tile.join(bad, ["book_id", "tab"], "left_anti")
+        return P.cells_patch(fits, F.lit(0))
+
+
 def lineup_quarantine(slots: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Tabs whose tracked lineups cannot be laid out: unknown sport, or a card outside the region."""
-    tracked = tracked_slots(slots)
-    frames = _tab_frames(tracked_entries(tracked), layouts)
-    unknown = frames.where(F.col("r0").isNull()).select(
-        "book_id", "tab", F.lit("unknown_sport").alias("reason")
-    )
-    outside = (
-        _tile_with_bounds(tracked, layouts)
-        .where(F.col("outside"))
-        .select("book_id", "tab")
-        .distinct()
-        .withColumn("reason", F.lit("overflow"))
-    )
-    return unknown.unionByName(outside)
+    return LineupLayout(slots, layouts).quarantine()
 
 
 def lineup_report_patch(slots: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Tile cells of every tab none of whose cells falls outside its region, as a patch.
-
-    Tabs without a lineup region have no tile and write nothing. The per-tab check is a window
-    over one tab's tile cells, so the tile is computed once.
-    """
-    tile = _tile_with_bounds(tracked_slots(slots), layouts)
-    tab = Window.partitionBy("book_id", "tab")
-    fits = tile.withColumn("_bad", F.max(F.col("outside").cast("int")).over(tab)).where("_bad = 0")
-    return P.cells_patch(fits, F.lit(0))
+    return LineupLayout(slots, layouts).report_patch()
 
 
 def lineup_report(cells: DataFrame, slots: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ patches never overlap, so the merge is one union-and-aggregate over the cells ta
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators import patch as P
 from rosterflow.operators import roster as R
+from rosterflow.session import materialize
 from rosterflow.sources import pages
 
 LIVE_STATS_COL = 6  # F
@@ -30,8 +33,15 @@ class RefreshInputs:
         self.tabs = tabs
         self.standings = R.roster_standings(cells, workbooks, self.board, self.page_keys)
 
+    @cached_property
+    def rejected_books(self) -> DataFrame:
+        """Workbooks that fail validation, with the reason; computed once per refresh."""
+        return materialize(
+            R.workbook_validation(self.workbooks, self.tabs, self.cells, self.page_keys)
+        )
+
     def valid_books(self) -> DataFrame:
-        rejected = R.workbook_validation(self.workbooks, self.tabs, self.cells, self.page_keys)
+        rejected = self.rejected_books.select("book_id")
         return self.workbooks.select("book_id", "event_id").join(rejected, "book_id", "left_anti")
 
 

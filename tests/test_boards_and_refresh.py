@@ -202,3 +202,17 @@ def test_unmatched_keys_approx_is_within_five_percent(spark, folder, tables):
     for tour, keys in exact.items():
         assert math.isclose(got[tour], len(keys), rel_tol=0.05), tour
     assert all(n == 0 for t, n in got.items() if t not in exact)
+
+
+def test_full_workbook_refresh_equals_the_three_jobs_in_turn(spark, folder):
+    from rosterflow.operators import contests, lineups
+    from rosterflow.plans import refresh
+    from rosterflow.sources import tables as t
+
+    inputs = jobs._refresh_inputs(spark, folder)
+    layouts = t.sheet_layouts(spark, folder)
+    after_stats = refresh.live_refresh(inputs)
+    after_heads = contests.contest_header_refresh(after_stats, t.contest_details(spark, folder), layouts)
+    slots = t.lineup_slots(spark, folder, tracked_only=True)
+    after_cards = lineups.lineup_report(after_heads, slots, layouts)
+    assert rows(jobs.full_workbook_refresh(spark, folder)) == rows(after_cards)
