@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import value_text
 from rosterflow.operators import patch as P
+from rosterflow.operators.ordinals import group_row_numbers
 from rosterflow.operators.patch import merged_cells_sql
 from rosterflow.session import materialize
 
@@ -52,9 +53,16 @@ def tracked_entries(slots: DataFrame) -> DataFrame:
 
 
 def entrant_order(entries: DataFrame) -> DataFrame:
-    """sort_pos of each tracked entry within its tab: lower-cased name, then entry_seq."""
-    w = Window.partitionBy("book_id", "tab").orderBy(F.lower("entrant"), "entry_seq", "entry_id")
-    return entries.withColumn("sort_pos", (F.row_number().over(w) - 1).cast("int"))
+    """sort_pos of each tracked entry within its tab: lower-cased name, then entry_seq.
+
+    Numbered over range pieces (see ``operators.ordinals``), so a tab with very many tracked
+    entries is spread over several tasks.
+    """
+    keyed = entries.withColumn("_lname", F.lower("entrant"))
+    numbered = group_row_numbers(
+        keyed, ["book_id", "tab"], ["_lname", "entry_seq", "entry_id"], "sort_pos"
+    )
+    return numbered.withColumn("sort_pos", F.col("sort_pos").cast("int")).drop("_lname")
 
 
 def _is_golf():
