@@ -395,6 +395,16 @@ def unmatched_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cutline_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each event's cut-line candidates and their chances move from snapshot to snapshot."""
+    return quality.cutline_history(_parsed(spark, folder))
+
+
+def stale_live_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells a live refresh leaves stale: stats below the roster, cut rows below the cut line."""
+    return refresh.stale_cells(_refresh_inputs(spark, folder))
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 
 

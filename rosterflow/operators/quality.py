@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.names import fold_ws
+from rosterflow.functions.text import cell_number
 from rosterflow.operators import keys, ordinals
 from rosterflow.session import materialize
 from rosterflow.sources import pages
@@ -64,6 +65,31 @@ def player_board_history(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     return ordinals.group_lag(lines, ["event_id", "player_key"], ["seq"], "place", "prev_place")
 
 
+def cutline_history(parsed: DataFrame) -> DataFrame:
+    """Every usable cut line of every snapshot, in the event's fetch order.
+
+    seq numbers the event's snapshots with a usable cut line by fetched_at, then snapshot_id.
+    percent is the cut percent as a number ('45.0%' gives 0.45, 'CUT' or '<1%' give NULL);
+    is_top marks the candidates with the highest percent of their snapshot; prev_percent is the
+    percent of the same cut value on the nearest earlier row of the event (by seq, then cut_pos).
+    Numbering and the previous value run over range pieces, so one event with most of the pages
+    never fills a task.
+    """
+    cuts = pages.cutline_rows(parsed).withColumn("percent", cell_number(F.col("cut_percent")))
+    snaps = parsed.where(F.col("cut_reason").isNull()).select("event_id", "snapshot_id", "fetched_at")
+    seqs = ordinals.group_row_numbers(snaps, ["event_id"], ["fetched_at", "snapshot_id"], "seq")
+    page_top = cuts.groupBy("snapshot_id").agg(F.max("percent").alias("_top"))
+    hist = (
+        cuts.join(seqs.withColumn("seq", F.col("seq").cast("int")), ["event_id", "snapshot_id"])
+        .join(page_top, "snapshot_id")
+        .select(
+            "event_id", "snapshot_id", "seq", "fetched_at", "cut_pos", "cut_value", "cut_percent",
+            "percent", F.coalesce(F.col("percent") == F.col("_top"), F.lit(False)).alias("is_top"),
+        )
+    )
+    return ordinals.group_lag(hist, ["event_id", "cut_value"], ["seq", "cut_pos"], "percent", "prev_percent")
+
+
 def _delete_one(arr: Column) -> Column:
     """All strings obtained from the strings in ``arr`` by deleting one character, plus arr."""
     dels = F.flatten(

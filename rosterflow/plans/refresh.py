@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators import patch as P
 from rosterflow.operators import roster as R
 from rosterflow.session import materialize
+from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages
 
 LIVE_STATS_COL = 6  # F
@@ -122,3 +123,37 @@ def patch_audit(patch_df: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     tagged = patch_df.join(bounds, inside, "left")
     return tagged.groupBy("book_id", "tab", "region").agg(F.count("*").alias("cells"))
+
+
+def stale_cells(inputs: RefreshInputs) -> DataFrame:
+    """Cells of refreshed golf workbooks that a refresh leaves in place although they no longer
+    belong to the current data: live stats (F:I) below the last roster row, and cut-line values
+    and percents (L and N) below the current page's cut rows (all of them when the page has no
+    usable cut line). Clearing these before writing keeps a shorter block from leaving stale rows.
+    """
+    books = inputs.valid_books()
+    cut_rows = pages.current_pages(inputs.parsed).select(
+        "event_id",
+        F.when(F.col("cut_reason").isNull(), F.size("cuts")).otherwise(F.lit(0)).alias("n_cuts"),
+    )
+    frames = (
+        books.join(cellsrc.roster_extent(inputs.cells), "book_id")
+        .join(cut_rows, "event_id", "left")
+        .select("book_id", "last_row", F.coalesce("n_cuts", F.lit(0)).alias("n_cuts"))
+    )
+    stat_cols = list(range(LIVE_STATS_COL, LIVE_STATS_COL + 4))
+    cut_cols = [CUTLINE_VALUE_COL, CUTLINE_PERCENT_COL]
+    golf = inputs.cells.where(
+        (F.col("tab") == cellsrc.GOLF_TAB) & F.col("col_no").isin(*stat_cols, *cut_cols)
+    )
+    placed = golf.join(frames, "book_id")
+    region = (
+        F.when(F.col("col_no").isin(*stat_cols) & (F.col("row_no") > F.col("last_row")), "live_stats")
+        .when(
+            F.col("col_no").isin(*cut_cols) & (F.col("row_no") >= CUTLINE_ROW + F.col("n_cuts")),
+            "cutline",
+        )
+    )
+    return placed.select(*P.CELL_KEY, region.alias("region"), "value").where(
+        F.col("region").isNotNull()
+    )

@@ -216,3 +216,46 @@ def test_full_workbook_refresh_equals_the_three_jobs_in_turn(spark, folder):
     slots = t.lineup_slots(spark, folder, tracked_only=True)
     after_cards = lineups.lineup_report(after_heads, slots, layouts)
     assert rows(jobs.full_workbook_refresh(spark, folder)) == rows(after_cards)
+
+
+def _percent(text):
+    if bf.regex.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)%?", text or ""):
+        return float(text[:-1]) / 100 if text.endswith("%") else float(text)
+    return None
+
+
+def test_cutline_history(spark, folder, tables):
+    by_event = {}
+    for sid, (_, _, reason, cuts) in tables.parsed.items():
+        if reason is None:
+            r = tables.snapshots[sid]
+            by_event.setdefault(r["event_id"], []).append((r["fetched_at"], sid, cuts))
+    want = []
+    for event, snaps in by_event.items():
+        last = {}
+        for seq, (fetched_at, sid, cuts) in enumerate(sorted(snaps, key=lambda x: x[:2])):
+            pcts = [_percent(p) for _, p in cuts]
+            top = max((p for p in pcts if p is not None), default=None)
+            for pos, ((value, text), pct) in enumerate(zip(cuts, pcts)):
+                is_top = pct is not None and pct == top
+                want.append((event, sid, seq, fetched_at, pos, value, text, pct, is_top, last.get(value)))
+                last[value] = pct
+    assert rows(jobs.cutline_history(spark, folder)) == srt(want)
+
+
+def test_stale_live_stats(spark, folder, tables):
+    want = []
+    for b in tables.books:
+        if tables.validation_reason(b) is not None:
+            continue
+        last_row = max(r for r, _ in tables.rosters[b])
+        _, _, cut_reason, cuts = tables.parsed[tables.current_page[tables.books[b]]]
+        n_cuts = len(cuts) if cut_reason is None else 0
+        for (book, tab, r, c), v in tables.cells.items():
+            if book != b or tab != "GOLF":
+                continue
+            if 6 <= c <= 9 and r > last_row:
+                want.append((b, tab, r, c, "live_stats", v))
+            elif c in (12, 14) and r >= 4 + n_cuts:
+                want.append((b, tab, r, c, "cutline", v))
+    assert rows(jobs.stale_live_stats(spark, folder)) == srt(want)
