@@ -303,13 +303,24 @@ def parse_arrow_batches(batches):
     """``mapInArrow`` body: pages in, one parsed row per page out.
 
     Input columns: snapshot_id, event_id, fetched_at, html. Output: the first three unchanged plus
-    board_reason, board (list of row structs), cut_reason and cuts (list of cut structs).
+    board_reason, board (list of row structs), cut_reason and cuts (list of cut structs). Copies
+    of a snapshot (same snapshot_id) met earlier in the same partition are skipped, so a page
+    stored many times is parsed once per partition.
     """
     import pyarrow as pa
 
     board_type = pa.list_(pa.struct([(f, pa.string()) for f in BOARD_ROW_FIELDS]))
     cut_type = pa.list_(pa.struct([(f, pa.string()) for f in CUT_ROW_FIELDS]))
+    seen = set()
     for batch in batches:
+        ids = batch.column("snapshot_id").to_pylist()
+        keep = []
+        for i, sid in enumerate(ids):
+            if sid is None or sid not in seen:
+                seen.add(sid)
+                keep.append(i)
+        if len(keep) < len(ids):
+            batch = batch.take(pa.array(keep, type=pa.int64()))
         pages = batch.column("html").to_pylist()
         board_reasons, boards, cut_reasons, cuts = [], [], [], []
         for html in pages:

@@ -60,7 +60,11 @@ def _spread_for_parsing(src: DataFrame) -> DataFrame:
 
 
 def parse_pages(snapshots: DataFrame) -> DataFrame:
-    """One parsed row per input row (repeats included); the html column is dropped."""
+    """One parsed row per page; the html column is dropped.
+
+    Copies of a snapshot within one partition are parsed once; copies in different partitions
+    each give a row, which ``distinct_pages`` collapses.
+    """
     src = _spread_for_parsing(snapshots.select("snapshot_id", "event_id", "fetched_at", "html"))
     schema = parsed_schema(src.schema["fetched_at"].dataType)
     return src.mapInArrow(html_extract.parse_arrow_batches, schema)

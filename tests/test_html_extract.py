@@ -118,3 +118,30 @@ def test_agrees_with_whole_tree_reading_on_stored_pages(data_root, name):
             assert cut_reason == "null_html"
         else:
             assert (cut_reason, cuts) == (want_cut_reason, want_cuts), sid
+
+
+def test_arrow_parse_skips_copies_within_a_partition():
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from rosterflow.functions.html_extract import parse_arrow_batches
+
+    html = page([ROW.format(name="Ash, Kim", p="1")])
+    when = dt.datetime(2026, 5, 1, 12, 0)
+
+    def batch(ids):
+        return pa.RecordBatch.from_pydict(
+            {
+                "snapshot_id": pa.array(ids, pa.int64()),
+                "event_id": pa.array([1] * len(ids), pa.int64()),
+                "fetched_at": pa.array([when] * len(ids), pa.timestamp("us")),
+                "html": pa.array([html if i != 3 else None for i in ids], pa.string()),
+            }
+        )
+
+    out = list(parse_arrow_batches([batch([1, 2, 1]), batch([2, 3, 3, 4])]))
+    ids = [sid for b in out for sid in b.column("snapshot_id").to_pylist()]
+    assert ids == [1, 2, 3, 4]
+    reasons = [r for b in out for r in b.column("board_reason").to_pylist()]
+    assert reasons == [None, None, "null_html", None]
