@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions import text
 from rosterflow.operators import contests, keys, lineups, patch, quality, regions, roster
 from rosterflow.plans import refresh
+from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages, store, tables
 from rosterflow.streaming import boards as board_stream
@@ -37,8 +38,12 @@ def _refresh_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
 
 
 def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive each event's latest fetched page (a new archive version) and return it."""
+    """Archive each event's latest fetched page (a new archive version) and return it.
+
+    Failed fetches (NULL html) are never archived; they are written to the snapshot quarantine.
+    """
     snapshots = tables.page_snapshots(spark, folder)
+    store.write_new_table(pages.null_html_quarantine(snapshots), "snapshot_quarantine")
     return store.write_archive_version(pages.latest_snapshots(snapshots), "page_archive")
 
 
@@ -156,8 +161,17 @@ def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh live stats and cut lines of every valid golf workbook into a new cells table."""
-    return store.write_new_table(refresh.live_refresh(_refresh_inputs(spark, folder)), "cells")
+    """Refresh live stats and cut lines of every valid golf workbook into a new cells table.
+
+    Written next to the new cells: the rejected pages and workbooks with their reasons, and the
+    roster rows no board row matched.
+    """
+    inputs = _refresh_inputs(spark, folder)
+    inputs.standings = materialize(inputs.standings)  # read by the miss report and the refresh
+    store.write_new_table(pages.page_quarantine(inputs.parsed), "page_quarantine")
+    store.write_new_table(inputs.rejected_books, "workbook_quarantine")
+    store.write_new_table(roster.roster_unmatched(inputs.standings), "roster_unmatched")
+    return store.write_new_table(refresh.live_refresh(inputs), "cells")
 
 
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +234,15 @@ def range_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_write_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the whole write queue and store the result as a new cells table."""
+    """Apply the whole write queue and store the result as a new cells table.
+
+    Writes that name a region their tab lacks or spill outside a closed region are rejected
+    whole and written, with the reason, to the write quarantine.
+    """
+    rejected = patch.write_overflow_check(
+        tables.cell_writes(spark, folder), tables.sheet_layouts(spark, folder)
+    )
+    store.write_new_table(rejected, "write_quarantine")
     return store.write_new_table(_block_writes(spark, folder), "cells")
 
 
@@ -295,8 +317,17 @@ def _lineup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every tab's tracked lineups into a new cells table."""
-    return store.write_new_table(_lineup_report(spark, folder), "cells")
+    """Write every tab's tracked lineups into a new cells table.
+
+    Tabs whose lineups cannot be laid out (unknown sport, a card outside the region) are left
+    unchanged and written, with the reason, to the lineup quarantine.
+    """
+    laid_out = lineups.LineupLayout(
+        tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
+    )
+    store.write_new_table(laid_out.quarantine(), "lineup_quarantine")
+    merged = patch.merge_patch(tables.sheet_cells(spark, folder), laid_out.report_patch())
+    return store.write_new_table(merged, "cells")
 
 
 def write_lineup_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,9 @@ def _process_batch(root: str):
         try:
             tag = f"batch={batch_id}/attempt={store.run_id()}"
             pages.page_quarantine(parsed).write.parquet(f"{root}/quarantine/{tag}")
-            batch_best(parsed).write.parquet(f"{root}/best/{tag}")
+            # At most one row per event of the batch: one file keeps the folder from filling
+            # with small files over a long-running stream.
+            batch_best(parsed).coalesce(1).write.parquet(f"{root}/best/{tag}")
         finally:
             parsed.unpersist()
 
