@@ -89,8 +89,8 @@ def roster_match_rate(standings: DataFrame) -> DataFrame:
 
 def empty_roster_check(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Workbooks whose GOLF tab has a Name header but no roster rows."""
-    headed = cellsrc.name_columns(cells).select("book_id")
-    empty = headed.join(cellsrc.roster_extent(cells), "book_id", "left_anti")
+    frame = cellsrc.roster_frame(cells)
+    empty = frame.where(F.col("name_col").isNotNull() & F.col("last_row").isNull()).select("book_id")
     return workbooks.select("book_id").join(empty, "book_id", "left_semi")
 
 
@@ -104,21 +104,23 @@ def workbook_validation(
         .distinct()
         .withColumn("has_tab", F.lit(True))
     )
-    header = cellsrc.name_columns(cells).select("book_id", F.lit(True).alias("has_header"))
-    extent = cellsrc.roster_extent(cells).select("book_id", F.lit(True).alias("has_rows"))
+    frame = cellsrc.roster_frame(cells).select(
+        "book_id",
+        F.col("name_col").isNotNull().alias("has_header"),
+        F.col("last_row").isNotNull().alias("has_rows"),
+    )
     paged = page_keys.select("event_id", F.lit(True).alias("has_page"))
     w = (
         workbooks.select("book_id", "event_id")
         .join(golf_tab, "book_id", "left")
-        .join(header, "book_id", "left")
-        .join(extent, "book_id", "left")
+        .join(frame, "book_id", "left")
         .join(paged, "event_id", "left")
     )
     reason = (
         F.when(F.col("event_id").isNull(), "no_event")
         .when(F.col("has_tab").isNull(), "no_golf_tab")
-        .when(F.col("has_header").isNull(), "no_name_header")
-        .when(F.col("has_rows").isNull(), "empty_roster")
+        .when(~F.coalesce(F.col("has_header"), F.lit(False)), "no_name_header")
+        .when(~F.coalesce(F.col("has_rows"), F.lit(False)), "empty_roster")
         .when(F.col("has_page").isNull(), "no_page")
     )
     return w.select("book_id", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -75,20 +75,29 @@ def golf_roster_cells(cells: DataFrame) -> DataFrame:
     return cells.where((F.col("tab") == GOLF_TAB) & F.col("col_no").between(lo, hi))
 
 
-def name_columns(cells: DataFrame) -> DataFrame:
-    """(book_id, name_col): the first golf column whose row-1 cell is exactly 'Name'."""
+def roster_frame(cells: DataFrame) -> DataFrame:
+    """(book_id, name_col, last_row) of every workbook with golf cells in columns A..E.
+
+    name_col is the first column whose row-1 cell is exactly 'Name' and last_row the last row at
+    or below row 2 with a cell; either is NULL when absent. One scan and one map-side-combined
+    aggregation give both.
+    """
     golf = golf_roster_cells(cells)
-    return (
-        golf.where((F.col("row_no") == 1) & (F.col("value") == NAME_HEADER))
-        .groupBy("book_id")
-        .agg(F.min("col_no").alias("name_col"))
+    is_name = (F.col("row_no") == 1) & (F.col("value") == NAME_HEADER)
+    return golf.groupBy("book_id").agg(
+        F.min(F.when(is_name, F.col("col_no"))).alias("name_col"),
+        F.max(F.when(F.col("row_no") >= 2, F.col("row_no"))).alias("last_row"),
     )
 
 
+def name_columns(cells: DataFrame) -> DataFrame:
+    """(book_id, name_col): the first golf column whose row-1 cell is exactly 'Name'."""
+    return roster_frame(cells).where(F.col("name_col").isNotNull()).select("book_id", "name_col")
+
+
 def roster_extent(cells: DataFrame) -> DataFrame:
     """(book_id, last_row): the last golf row at or below row 2 with a cell in columns A..E."""
-    golf = golf_roster_cells(cells)
-    return golf.where(F.col("row_no") >= 2).groupBy("book_id").agg(F.max("row_no").alias("last_row"))
+    return roster_frame(cells).where(F.col("last_row").isNotNull()).select("book_id", "last_row")
 
 
 def roster_from_sheet(cells: DataFrame) -> DataFrame:
@@ -96,7 +105,9 @@ def roster_from_sheet(cells: DataFrame) -> DataFrame:
 
     Rows run from 2 to the last used row, gaps included; a gap's name is ''.
     """
-    frame = name_columns(cells).join(roster_extent(cells), "book_id")
+    frame = roster_frame(cells).where(
+        F.col("name_col").isNotNull() & F.col("last_row").isNotNull()
+    )
     rows = frame.select(
         "book_id", "name_col", F.explode(F.sequence(F.lit(2), F.col("last_row"))).alias("row_no")
     )
