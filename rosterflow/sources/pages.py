@@ -59,6 +59,34 @@ def _spread_for_parsing(src: DataFrame) -> DataFrame:
     return src.repartition(cores * TASKS_PER_CORE, "snapshot_id")
 
 
+EVENT_IN_PATH = r"event[=_-]?([0-9]+)"
+
+
+def read_page_files(spark, path: str, event_pattern: str = EVENT_IN_PATH) -> DataFrame:
+    """Saved page files (one page per file, UTF-8) as page snapshot rows.
+
+    Each file is read whole. event_id is the first group of ``event_pattern`` in the file path
+    (NULL when it does not match), snapshot_id a stable hash of the path, and fetched_at and
+    loaded_at the file's modification time. The result has the columns the page jobs read from
+    the stored snapshot table.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("html"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    )
+    event = F.regexp_extract("_path", event_pattern, 1)
+    fetched = F.to_timestamp_ntz(F.date_format("_mtime", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return files.select(
+        F.xxhash64("_path").alias("snapshot_id"),
+        F.when(event != "", event.cast("bigint")).alias("event_id"),
+        fetched.alias("fetched_at"),
+        fetched.alias("loaded_at"),
+        F.col("_path").alias("source_url"),
+        "html",
+    )
+
+
 def parse_pages(snapshots: DataFrame) -> DataFrame:
     """One parsed row per page; the html column is dropped.
 
