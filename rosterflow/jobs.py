@@ -48,19 +48,31 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved page an extractor rejects, per extractor ('leaderboard', 'cutline'), with the
+    reason, so one bad page never stops a job.
+    """
     return pages.page_quarantine(_parsed(spark, folder, reuse=False))
 
 
 def leaderboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard rows of every usable saved page in page order: the name attribute and the six
+    field texts as written.
+    """
     rows = pages.leaderboard_rows(_parsed(spark, folder, reuse=False))
     return rows.drop("fetched_at")
 
 
 def cutline_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut-line candidates of every page with a usable cut block, in page order: cut score and
+    probability text.
+    """
     return pages.cutline_rows(_parsed(spark, folder, reuse=False))
 
 
 def cutline_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's cut rows as three-cell block rows [value, NULL, percent]; the NULL leaves the
+    middle cell untouched when written.
+    """
     cuts = pages.cutline_rows(_parsed(spark, folder, reuse=False))
     vals = F.array(F.col("cut_value"), F.lit(None).cast("string"), F.col("cut_percent"))
     return cuts.select("snapshot_id", "cut_pos", vals.alias("vals"))
@@ -72,43 +84,58 @@ def _name_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_flip(spark: SparkSession, folder: str) -> DataFrame:
+    """Scraped 'Last, First' names as 'FIRST LAST', each part stripped of white space and upper-
+    cased.
+    """
     return _name_steps(spark, folder).select("snapshot_id", "row_pos", "raw_name", "flipped")
 
 
 def name_strip_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Flipped names without one-word parenthesised course tags and the spaces around them."""
     return _name_steps(spark, folder).select("snapshot_id", "row_pos", "flipped", "stripped")
 
 
 def name_strip_hyphen(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag-stripped names with ASCII hyphens deleted."""
     return _name_steps(spark, folder).select("snapshot_id", "row_pos", "stripped", "dehyphenated")
 
 
 def alias_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Dehyphenated keys replaced by their alias where the alias table has one, applied once."""
     steps = _name_steps(spark, folder)
     out = keys.resolve_aliases(steps, tables.name_aliases(spark, folder), "dehyphenated", "resolved")
     return out.select("snapshot_id", "row_pos", "dehyphenated", "resolved")
 
 
 def player_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The matching key of every scraped leaderboard name: flip, strip course tags, drop hyphens,
+    alias once.
+    """
     rows = pages.leaderboard_rows(_parsed(spark, folder, reuse=False))
     out = keys.keyed_rows(rows, tables.name_aliases(spark, folder))
     return out.select("snapshot_id", "row_pos", "raw_name", "player_key")
 
 
 def board_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One leaderboard row per player key per page; the later row on the page wins."""
     rows = pages.leaderboard_rows(_parsed(spark, folder, reuse=False))
     return keys.board_dedup(rows, tables.name_aliases(spark, folder))
 
 
 def current_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's current leaderboard: the deduplicated, keyed rows of its latest usable page."""
     return roster.current_board(_parsed(spark, folder), tables.name_aliases(spark, folder))
 
 
 def cutline_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's cut-line candidates from the page that supplies its current board."""
     return roster.cutline_current(_parsed(spark, folder))
 
 
 def timestamp_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot's fetch time as 'yyyy-MM-dd HH:mm:ss' text, fractions dropped, no zone
+    conversion.
+    """
     snaps = tables.page_snapshots(spark, folder).select("snapshot_id", "fetched_at")
     distinct = snaps.dropDuplicates(["snapshot_id"])
     return distinct.select("snapshot_id", "fetched_at", text.timestamp_text("fetched_at").alias("text"))
@@ -118,36 +145,52 @@ def timestamp_format(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roster_from_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each golf workbook's roster: the cells under the first 'Name' header of tab GOLF, in sheet
+    row order, gaps as ''.
+    """
     return cellsrc.roster_from_sheet(tables.sheet_cells(spark, folder))
 
 
 def roster_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each roster name with its matching key: upper-cased, ASCII hyphens deleted, nothing else."""
     return roster.roster_keys(tables.sheet_cells(spark, folder))
 
 
 def roster_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each rostered golfer stands on the tournament's current board, or the miss marker when
+    unmatched.
+    """
     return _refresh_inputs(spark, folder).standings.drop("event_id")
 
 
 def roster_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """The four live stats (place, total, thru, today) to write for each roster row, or ['???', '',
+    '', ''].
+    """
     return roster.roster_enrich(_refresh_inputs(spark, folder).standings)
 
 
 def roster_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows whose key has no player on their tournament's current board."""
     return roster.roster_unmatched(_refresh_inputs(spark, folder).standings)
 
 
 def roster_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per golf workbook: roster rows, how many matched the current board, how many missed, and the
+    rate.
+    """
     return roster.roster_match_rate(_refresh_inputs(spark, folder).standings)
 
 
 def empty_roster_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Golf workbooks with a 'Name' header but no roster rows, rejected before any write."""
     return roster.empty_roster_check(
         tables.sheet_cells(spark, folder), tables.workbooks(spark, folder)
     )
 
 
 def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks whose golf roster cannot be read or refreshed, with the first failing reason."""
     page_keys = pages.current_page_keys(_parsed(spark, folder, reuse=False))
     return roster.workbook_validation(
         tables.workbooks(spark, folder),
@@ -175,15 +218,20 @@ def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the live refresh: every cell it would change, with its old and new value."""
     inputs = _refresh_inputs(spark, folder)
     return refresh.refresh_diff(inputs.cells, refresh.live_refresh(inputs))
 
 
 def write_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing each roster row's place into column F of tab GOLF."""
     return refresh.write_columns(_refresh_inputs(spark, folder), refresh.LIVE_STATS_COL, 1)
 
 
 def write_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing each roster row's four live stats into columns F to I of tab
+    GOLF.
+    """
     return refresh.write_columns(_refresh_inputs(spark, folder), refresh.LIVE_STATS_COL, 4)
 
 
@@ -191,32 +239,42 @@ def write_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def range_read(spark: SparkSession, folder: str, region: str = "standings") -> DataFrame:
+    """A named region (default: standings) of every tab that has it, as ragged rows of text with ''
+    for gaps.
+    """
     return cellsrc.range_read(
         tables.sheet_cells(spark, folder), tables.sheet_layouts(spark, folder), region
     )
 
 
 def lineup_range_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The lineup region of every sport tab as ragged rows of text."""
     return range_read(spark, folder, "lineups")
 
 
 def standings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tab's standings cells with the text of their column's row-1 header."""
     return cellsrc.standings_table(
         tables.sheet_cells(spark, folder), tables.sheet_layouts(spark, folder)
     )
 
 
 def range_clear(spark: SparkSession, folder: str, region: str = "standings") -> DataFrame:
+    """The cells table without the cells inside a named region (default: standings) of every tab
+    that has it.
+    """
     return patch.range_clear(
         tables.sheet_cells(spark, folder), tables.sheet_layouts(spark, folder), region
     )
 
 
 def clear_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table with every sport tab's standings cleared below the header row."""
     return range_clear(spark, folder, "standings")
 
 
 def clear_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table with every sport tab's lineup region cleared."""
     return range_clear(spark, folder, "lineups")
 
 
@@ -230,6 +288,7 @@ def _block_writes(spark: SparkSession, folder: str, region: str | None = None) -
 
 
 def range_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after applying every accepted block write, in write order."""
     return _block_writes(spark, folder)
 
 
@@ -247,32 +306,45 @@ def cell_write_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after applying the standings block writes from A2 down, without clearing
+    first.
+    """
     return _block_writes(spark, folder, "standings")
 
 
 def non_cashing_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after applying the non-cashing block writes (X3:Y16)."""
     return _block_writes(spark, folder, "non_cashing")
 
 
 def train_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after applying the train block writes (AA3:AM10)."""
     return _block_writes(spark, folder, "train")
 
 
 def write_overflow_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Block writes rejected whole: the tab lacks the region, or a value would land outside a closed
+    region.
+    """
     return patch.write_overflow_check(
         tables.cell_writes(spark, folder), tables.sheet_layouts(spark, folder)
     )
 
 
 def write_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook tab and region: accepted writes and the cells they set or clear."""
     return patch.write_audit(tables.cell_writes(spark, folder), tables.sheet_layouts(spark, folder))
 
 
 def skip_empty_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Every block write with whether it is empty (no value to write), so empty updates are skipped.
+    """
     return patch.skip_empty_update(tables.cell_writes(spark, folder))
 
 
 def cell_typing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell with the numeric value of number-like or percent text next to the text as written.
+    """
     c = tables.sheet_cells(spark, folder)
     return c.select(*patch.CELL_COLUMNS, text.cell_number(F.col("value")).alias("number"))
 
@@ -282,6 +354,9 @@ def cell_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entrant_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tab's tracked entrants ordered by lower-cased name, then entry order: their report
+    positions.
+    """
     entries = lineups.tracked_entries(tables.lineup_slots(spark, folder, tracked_only=True))
     return lineups.entrant_order(entries).select(
         "book_id", "tab", "entry_id", "entry_seq", "entrant", "sort_pos"
@@ -289,20 +364,30 @@ def entrant_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineup_card_golf(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-column golf cards (title, header, players, footer) of tracked entries on tabs
+    containing GOLF.
+    """
     return lineups.lineup_cards(tables.lineup_slots(spark, folder, tracked_only=True), golf=True)
 
 
 def lineup_card_generic(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-column position-led cards of tracked entries on every other tab."""
     return lineups.lineup_cards(tables.lineup_slots(spark, folder, tracked_only=True), golf=False)
 
 
 def lineup_tile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tab's cards placed five high in bands inside its lineup region, one row per written
+    cell.
+    """
     return lineups.lineup_tile(
         tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
     )
 
 
 def lineup_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Tabs whose tracked lineups cannot be laid out (unknown sport, card outside the region), with
+    the reason.
+    """
     return lineups.lineup_quarantine(
         tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
     )
@@ -331,12 +416,14 @@ def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_lineup_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing every tab's tiled lineup block into its lineup region."""
     return _lineup_report(spark, folder)
 
 
 def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
     # Exposure counts distinct (entry, player) pairs, so copies need no separate removal and
     # only four columns are read.
+    """Share of each contest tab's entries that roster each player."""
     return lineups.player_exposure(tables.read_table(spark, folder, "lineup_slots"))
 
 
@@ -344,6 +431,9 @@ def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contest_header_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing each tab's latest contest header: positions paid, name, minimum
+    cash, stamp.
+    """
     return contests.contest_header_refresh(
         tables.sheet_cells(spark, folder),
         tables.contest_details(spark, folder),
@@ -352,18 +442,25 @@ def contest_header_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_last_updated(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after stamping L1:N1 of each contest tab with 'Last Updated', '' and the
+    update time.
+    """
     return contests.stamp_last_updated(
         tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
     )
 
 
 def contest_details_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing positions paid to X1 and the contest name to Y1 of each contest
+    tab.
+    """
     return contests.contest_details_write(
         tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
     )
 
 
 def min_cash_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells table after writing each contest's minimum cash, two decimals, to W1."""
     return contests.min_cash_write(
         tables.sheet_cells(spark, folder), tables.contest_details(spark, folder)
     )
@@ -396,16 +493,25 @@ def full_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def board_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tournament's current board size before and after deduplication against its entered
+    field.
+    """
     parsed = _parsed(spark, folder)
     board = roster.current_board(parsed, tables.name_aliases(spark, folder))
     return quality.board_completeness(tables.tournaments(spark, folder), parsed, board)
 
 
 def player_board_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's line across all of an event's usable snapshots in fetch order, with the
+    previous place.
+    """
     return quality.player_board_history(_parsed(spark, folder), tables.name_aliases(spark, folder))
 
 
 def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unmatched roster key, the closest current-board keys of its event within edit
+    distance 3.
+    """
     inputs = _refresh_inputs(spark, folder)
     unmatched = inputs.standings.where(~F.col("matched")).select(
         "book_id", "row_no", "player_key", "event_id"
@@ -414,10 +520,13 @@ def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alias_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alias followed to the end of its chain, flagging chains longer than one step and cycles.
+    """
     return quality.alias_chain_audit(tables.name_aliases(spark, folder))
 
 
 def unmatched_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct unmatched roster keys per tour and overall (tour NULL)."""
     inputs = _refresh_inputs(spark, folder)
     return quality.unmatched_keys_approx(
         roster.roster_unmatched(inputs.standings),
@@ -466,8 +575,12 @@ def live_refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tab_lookup(spark: SparkSession, folder: str, needle: str = "NFL") -> DataFrame:
+    """In every workbook, the id of the first tab whose title contains the needle (default 'NFL'),
+    else NULL.
+    """
     return regions.tab_lookup(tables.workbooks(spark, folder), tables.sheet_tabs(spark, folder), needle)
 
 
 def layout_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook tab with the bounds of each of its named regions."""
     return regions.layout_lookup(tables.sheet_tabs(spark, folder), tables.sheet_layouts(spark, folder))
