@@ -11,6 +11,7 @@ from rosterflow.functions.html_extract import extract_page
 
 import dom_reference as ref
 
+# Page markup and player names below are made up for the test.
 ROW = (
     '<div class="datarow" name="{name}"><div id="col_text0">{p}</div>'
     '<div id="col_text1"><b>X</b> y</div><div id="col_text2">-3</div><div id="col_text3">F</div>'

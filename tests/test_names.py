@@ -15,6 +15,8 @@ DEFAULT_ALIASES = [
     ("SAMUEL STEVENS", "SAM STEVENS"),
 ]
 
+# Scraped names as a live page writes them; apart from the alias entries they are made up for
+# the test.
 SCRAPED = [
     ("Ash, Kim", "KIM ASH"),
     ("Van-Ash, Mary-Jo", "MARYJO VANASH"),
