@@ -427,6 +427,11 @@ def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.player_exposure(tables.read_table(spark, folder, "lineup_slots"))
 
 
+def entrant_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every contest entry of each tab with its rank, points and gap to the tab's leader."""
+    return lineups.entrant_standings(tables.lineup_slots(spark, folder))
+
+
 # ---- contest headers ----------------------------------------------------------------------------
 
 

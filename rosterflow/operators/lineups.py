@@ -233,6 +233,22 @@ def player_exposure(slots: DataFrame) -> DataFrame:
     return out.withColumn("exposure", (F.col("entries") / F.col("tab_entries")).cast("double"))
 
 
+def entrant_standings(slots: DataFrame) -> DataFrame:
+    """Every contest entry of each tab with its rank, points and gap to the tab's leader.
+
+    One row per entry (its slots collapse to one); leader_pts is the tab's highest entry_pts and
+    gap = leader_pts - entry_pts. The leader comes from a map-side-combined maximum, so a large
+    contest never meets in one task.
+    """
+    entries = slots.select(
+        "book_id", "tab", "entry_id", "entry_seq", "entrant", "tracked", "entry_rank", "entry_pts"
+    ).dropDuplicates(["entry_id"])
+    leaders = entries.groupBy("book_id", "tab").agg(F.max("entry_pts").alias("leader_pts"))
+    return entries.join(leaders, ["book_id", "tab"]).withColumn(
+        "gap", F.col("leader_pts") - F.col("entry_pts")
+    )
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 _TRACKED_SQL = """
@@ -316,6 +332,12 @@ WHERE (book_id, tab) NOT IN (SELECT (book_id, tab) FROM quarantine)"""
 )
 WRITE_LINEUP_RANGE_SQL = LINEUP_REPORT_SQL
 
+ENTRANT_STANDINGS_SQL = """
+WITH e AS (SELECT DISTINCT book_id, tab, entry_id, entry_seq, entrant, tracked, entry_rank, entry_pts
+           FROM lineup_slots),
+l AS (SELECT book_id, tab, max(entry_pts) AS leader_pts FROM e GROUP BY book_id, tab)
+SELECT e.*, l.leader_pts, l.leader_pts - e.entry_pts AS gap FROM e JOIN l USING (book_id, tab)"""
+
 PLAYER_EXPOSURE_SQL = """
 WITH s AS (SELECT DISTINCT * FROM lineup_slots),
 pe AS (SELECT book_id, tab, player, count(DISTINCT entry_id) AS entries FROM s GROUP BY ALL),
