@@ -4,8 +4,9 @@ The key chain is: flip ``Last, First``, strip one-word course tags, delete hyphe
 the key by its alias once (no chaining). Two names that resolve to one key collapse to the later
 row of the page.
 
-Pages arrive hash-partitioned by snapshot_id (see ``sources.pages.distinct_pages``); exploding a
-page keeps its rows in that partition, so the per-page deduplication window needs no shuffle.
+The deduplication window is partitioned by (snapshot_id, player_key): each window holds the
+rows of one key on one page, so no group outgrows a page, and the planner's group limit keeps
+only the top row per group before the shuffle.
 """
 
 from __future__ import annotations

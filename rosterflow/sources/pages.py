@@ -39,52 +39,33 @@ def parsed_schema(fetched_at_type: T.DataType) -> T.StructType:
 TASKS_PER_CORE = 4
 
 
-def _spread_for_parsing(src: DataFrame) -> DataFrame:
+def _spread_for_parsing(src: DataFrame) -> tuple[DataFrame, bool]:
     """Give the CPU-bound parse enough tasks to keep every core busy.
 
     A large page table is read in many splits and parsed where it lies, with no shuffle of raw
     html. A table stored in fewer splits than the session has cores (one big row group, a few
     files) would parse on a few tasks while the rest idle, so only then are the pages spread by
-    snapshot_id over several tasks per core, which keeps the copies of a snapshot together.
+    snapshot_id over several tasks per core, which also puts all copies of a snapshot in one
+    partition. Returns the pages and whether they were spread.
     """
     spark = src.sparkSession
     try:
         cores = spark.sparkContext.defaultParallelism
         splits = src.rdd.getNumPartitions()
     except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return src
+        return src, False
     if splits >= cores:
-        return src
+        return src, False
     # Several tasks per core even out pages of uneven size.
-    return src.repartition(cores * TASKS_PER_CORE, "snapshot_id")
+    return src.repartition(cores * TASKS_PER_CORE, "snapshot_id"), True
 
 
-EVENT_IN_PATH = r"event[=_-]?([0-9]+)"
-
-
-def read_page_files(spark, path: str, event_pattern: str = EVENT_IN_PATH) -> DataFrame:
-    """Saved page files (one page per file, UTF-8) as page snapshot rows.
-
-    Each file is read whole. event_id is the first group of ``event_pattern`` in the file path
-    (NULL when it does not match), snapshot_id a stable hash of the path, and fetched_at and
-    loaded_at the file's modification time. The result has the columns the page jobs read from
-    the stored snapshot table.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("value").alias("html"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-    )
-    event = F.regexp_extract("_path", event_pattern, 1)
-    fetched = F.to_timestamp_ntz(F.date_format("_mtime", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    return files.select(
-        F.xxhash64("_path").alias("snapshot_id"),
-        F.when(event != "", event.cast("bigint")).alias("event_id"),
-        fetched.alias("fetched_at"),
-        fetched.alias("loaded_at"),
-        F.col("_path").alias("source_url"),
-        "html",
+def _parse(snapshots: DataFrame) -> tuple[DataFrame, bool]:
+    src, spread = _spread_for_parsing(
+        snapshots.select("snapshot_id", "event_id", "fetched_at", "html")
     )
+    schema = parsed_schema(src.schema["fetched_at"].dataType)
+    return src.mapInArrow(html_extract.parse_arrow_batches, schema), spread
 
 
 def parse_pages(snapshots: DataFrame) -> DataFrame:
@@ -93,19 +74,21 @@ def parse_pages(snapshots: DataFrame) -> DataFrame:
     Copies of a snapshot within one partition are parsed once; copies in different partitions
     each give a row, which ``distinct_pages`` collapses.
     """
-    src = _spread_for_parsing(snapshots.select("snapshot_id", "event_id", "fetched_at", "html"))
-    schema = parsed_schema(src.schema["fetched_at"].dataType)
-    return src.mapInArrow(html_extract.parse_arrow_batches, schema)
+    return _parse(snapshots)[0]
 
 
 def distinct_pages(snapshots: DataFrame, reuse: bool = True) -> DataFrame:
     """Parsed pages, one row per snapshot_id.
 
-    Pages are parsed before repeats are removed, so the shuffle carries parsed rows rather than
-    raw html. With ``reuse`` the result is stored once (see ``session.materialize``) for the
-    several branches that read it.
+    Copies met in one partition are skipped by the parse itself. When the pages were spread by
+    snapshot_id before parsing, every copy met its first in the same partition and nothing is
+    left to remove; otherwise the parsed rows (not the raw html) are deduplicated. With ``reuse``
+    the result is stored once (see ``session.materialize``) for the several branches that read
+    it.
     """
-    parsed = parse_pages(snapshots).dropDuplicates(["snapshot_id"])
+    parsed, spread = _parse(snapshots)
+    if not spread:
+        parsed = parsed.dropDuplicates(["snapshot_id"])
     return materialize(parsed) if reuse else parsed
 
 
