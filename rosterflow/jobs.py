@@ -429,7 +429,9 @@ def player_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def entrant_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Every contest entry of each tab with its rank, points and gap to the tab's leader."""
-    return lineups.entrant_standings(tables.lineup_slots(spark, folder))
+    # Entries are deduplicated on entry_id over eight light columns, so the slot-level copy
+    # removal of the whole table is not needed.
+    return lineups.entrant_standings(tables.read_table(spark, folder, "lineup_slots"))
 
 
 # ---- contest headers ----------------------------------------------------------------------------
