@@ -25,16 +25,35 @@ def cell_number(value: Column) -> Column:
     return F.when(value.rlike(NUMBER_TEXT), F.when(pct, num / 100).otherwise(num))
 
 
+def plain_number_text(s: Column) -> Column:
+    """Spark's double text without its exponent: '1.23456785E7' gives '12345678.5', '1.0E-5'
+    gives '0.00001', '1.0E21' gives '1000000000000000000000.0'. Text without an exponent is
+    returned unchanged. The digits are Spark's own shortest ones; only the point moves."""
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    body = F.regexp_replace(s, "^-", "")
+    mantissa = F.substring_index(body, "E", 1)
+    exponent = F.substring_index(body, "E", -1).cast("int")
+    whole = F.substring_index(mantissa, ".", 1)
+    frac = F.substring_index(mantissa, ".", -1)
+    digits = F.concat(whole, F.when(frac == "0", F.lit("")).otherwise(frac))
+    point = F.length(whole) + exponent  # digits before the decimal point
+    n = F.length(digits)
+    spelled = (
+        F.when(
+            point >= n,
+            F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")),
+        )
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substr(digits, point + 1)))
+    )
+    return F.when(s.contains("E"), F.concat(sign, spelled)).otherwise(s)
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as cell text: integers as digits, doubles as their shortest decimal with at least
     one fractional digit and no exponent, decimals as written, text unchanged; NULL stays NULL."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        s = c.cast("double").cast("string")
-        # Scientific notation appears outside [1e-3, 1e7); spell such values out in full.
-        plain = F.regexp_replace(
-            F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-        )
-        return F.when(s.contains("E"), plain).otherwise(s)
+        return plain_number_text(c.cast("double").cast("string"))
     return c.cast("string")
 
 
