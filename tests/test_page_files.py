@@ -30,3 +30,16 @@ def test_page_files_round_trip(spark, folder):
     want = want.select("event_id", "board_reason", "board", "cut_reason", "cuts")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert read.count() == len(chosen)
+
+
+def test_pages_are_spread_only_when_stored_in_too_few_splits(spark):
+    from rosterflow.sources.pages import _spread_for_parsing
+
+    rows = [(i, 1, None, f"<p>{i}</p>") for i in range(200)]
+    schema = "snapshot_id long, event_id long, fetched_at timestamp, html string"
+    df = spark.createDataFrame(rows, schema)
+    cores = spark.sparkContext.defaultParallelism
+    few, spread_few = _spread_for_parsing(df.coalesce(1))
+    assert spread_few and few.rdd.getNumPartitions() >= cores
+    many, spread_many = _spread_for_parsing(df.repartition(cores * 2))
+    assert not spread_many and many.rdd.getNumPartitions() == cores * 2
