@@ -7,6 +7,8 @@ context); a folder of our own is created only for a local master where nothing i
 
 from __future__ import annotations
 
+import atexit
+import logging
 import tempfile
 import uuid
 
@@ -65,6 +67,8 @@ def materialize(df: DataFrame) -> DataFrame:
     columns and push filters down (a plain ``checkpoint`` would compute the plan twice, once to
     count and once to save). Without one the rows are persisted to memory and disk and can be
     recomputed from their lineage.
+
+    The written table is removed when the application ends, or earlier by ``release``.
     """
     spark = df.sparkSession
     root = checkpoint_dir(spark)
@@ -72,7 +76,41 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/rosterflow-stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.stage_path = path
+    _stages[path] = spark
+    return stored
+
+
+_stages: dict[str, SparkSession] = {}
+
+
+def _remove_stage(path: str) -> None:
+    """Delete one table that ``materialize`` wrote in this run; other paths are left alone."""
+    spark = _stages.pop(path, None)
+    if spark is None or spark.sparkContext._jsc is None:
+        return
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def release(*stored: DataFrame) -> None:
+    """Give back the storage of materialized tables that nothing will read again."""
+    for df in stored:
+        path = getattr(df, "stage_path", None)
+        if path is not None:
+            _remove_stage(path)
+        else:
+            df.unpersist()
+
+
+@atexit.register
+def _remove_stages() -> None:
+    for path in list(_stages):
+        try:
+            _remove_stage(path)
+        except Exception as error:  # the JVM may already be gone when Python exits
+            logging.getLogger(__name__).warning("stage %s was not removed: %s", path, error)
 
 
 _BYTE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
