@@ -43,7 +43,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
         known = table()
         for batch in row_slices(batches):
             texts = [(x or b"").split() for x in pc.cast(batch.column(1), pa.binary()).to_pylist()]
-            known.learn(texts)
             at, out = [], []
             for i, words in enumerate(texts):
                 ids = b"".join([*map(known.__getitem__, words), end])

@@ -8,6 +8,8 @@ corpus' frequent pieces, then in a bounded cache of the worker, and only the res
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,7 +25,7 @@ from rosterflow.llm.textscan import row_slices
 #: Pieces in the broadcast table, whatever the corpus: a few MB to send, tens of MB to hold.
 FREQUENT = 100_000
 #: Pieces a worker remembers beyond those; past that it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Pieces counted at a time before a partition reports its most frequent ones.
 COUNTED = 400_000
 
@@ -49,34 +51,54 @@ def load_tokenizer(name: str):
     return _loaded[name]
 
 
+#: A piece that ends in ASCII punctuation after an ASCII letter or digit: always two pre-tokens.
+_TAIL = re.compile(rb"(.*[A-Za-z0-9])([!-/:-@\[-`{-~]+)", re.S).fullmatch
+
+
 class PieceTable(dict):
-    """What each piece encodes to: the frequent tier, then the worker's own cache.
+    """What each piece encodes to: the frequent tier, then the worker's own caches.
 
-    ``ids``: keep the ids as little-endian unsigned 32-bit bytes rather than their number.
+    ``ids``: keep the ids as little-endian unsigned 32-bit bytes rather than their number. A new
+    piece is put together from its lower-cased word and the punctuation after it, which are
+    remembered too, so words are encoded once whatever case and punctuation they come with. Pieces
+    that may hold one of the tokenizer's special strings are encoded as they are.
     """
 
-    def __init__(self, tokenizer, frequent: dict, ids: bool):
-        super().__init__(frequent)
-        self.tokenizer, self.frequent, self.ids = tokenizer, frequent, ids
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode in one call all pieces of ``texts`` that neither tier knows."""
-        missing = set().union(*texts).difference(self)
-        if len(self) + len(missing) > len(self.frequent) + REMEMBERED:
+    def __init__(self, tokenizer, frequent: list[bytes], ids: bool):
+        self.tokenizer, self.ids = tokenizer, ids
+        special = {t.content[0] for t in tokenizer.get_added_tokens_decoder().values() if t.content}
+        self.special = re.compile(b"|".join(re.escape(c.encode()) for c in special) or b"(?!)").search
+        self.words: dict = {}
+        parts = [(tokenizer.encode(text, add_special_tokens=False).ids) for text in ("Ab, c", "ab", ",", "c")]
+        if parts[0] != parts[1] + parts[2] + parts[3]:
+            raise ValueError("the tokenizer must drop white space and case and part words from punctuation")
+        self.frequent = {piece: self._encode(piece) for piece in frequent}
+        super().__init__(self.frequent)
+
+    def _encode(self, word: bytes):
+        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return array("I", found).tobytes() if self.ids else len(found)
+
+    def _word(self, word: bytes):
+        found = self.words.get(word)
+        if found is None:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            found = self.words[word] = self._encode(word)
+        return found
+
+    def __missing__(self, piece: bytes):
+        if len(self) >= len(self.frequent) + REMEMBERED // 2:
             self.clear()
             self.update(self.frequent)
-            missing = set().union(*texts).difference(self)
-        missing = list(missing)
-        self.update(zip(missing, encode(self.tokenizer, missing, self.ids)))
-
-
-def encode(tokenizer, pieces: list[bytes], ids: bool) -> list:
-    found = []
-    for at in range(0, len(pieces), 20_000):
-        part = [p.decode("utf-8", "replace") for p in pieces[at : at + 20_000]]
-        coded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        found += [np.array(c.ids, "<u4").tobytes() if ids else len(c.ids) for c in coded]
-    return found
+        if self.special(piece):
+            found = self._encode(piece)
+        elif parts := _TAIL(piece.lower()):
+            found = self._word(parts[1]) + self._word(parts[2])
+        else:
+            found = self._word(piece.lower())
+        self[piece] = found
+        return found
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text", most: int = FREQUENT) -> list[bytes]:
@@ -121,9 +143,7 @@ def piece_table(df: DataFrame, tokenizer_path: str, frequent: list[bytes], ids:
             tokenizer = load_tokenizer(name)
             for old in [k for k, v in _loaded.items() if isinstance(v, PieceTable)]:
                 del _loaded[old]
-            _loaded[key] = PieceTable(
-                tokenizer, dict(zip(sent.value, encode(tokenizer, sent.value, ids))), ids
-            )
+            _loaded[key] = PieceTable(tokenizer, sent.value, ids)
         return _loaded[key]
 
     return table
@@ -144,7 +164,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", key:
         lengths = table()
         for batch in row_slices(batches):
             texts = [(x or b"").split() for x in pc.cast(batch.column(1), pa.binary()).to_pylist()]
-            lengths.learn(texts)
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             n = np.array([sum(map(lengths.__getitem__, x)) for x in texts], np.int64)
             yield pa.record_batch([batch.column(0), size, pa.array(n)], ["key", "n_bytes", "n_tokens"])
