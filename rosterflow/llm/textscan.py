@@ -24,6 +24,8 @@ _LOWER_WEIGHTS = _WEIGHTS[_LOWER]
 _BASE = 0x9E3779B97F4A7C15 | 1
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: White space and all other ASCII bytes that are neither letters nor digits.
+NOT_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -79,9 +81,9 @@ def row_slices(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20, column:
             yield batch.slice(start, end - start)
 
 
-def _edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _edges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words begin and end; a row's end always ends a word."""
-    inside = ~IS_SPACE[data]
+    inside = ~breaks[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -96,17 +98,18 @@ class Words:
     """The words of a batch of texts.
 
     ``ids``: a fingerprint for each word; ``starts``, ``ends``: its bytes; ``rows``: word offsets
-    of the texts, so text ``i`` has ``ids[rows[i]:rows[i + 1]]``.
+    of the texts, so text ``i`` has ``ids[rows[i]:rows[i + 1]]``. ``breaks`` tells the bytes that
+    part words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, breaks: np.ndarray = IS_SPACE):
         self.data, self.offsets = text_bytes(column)
         if not len(self.data):
             self.starts = self.ends = np.zeros(0, np.int64)
             self.ids = np.zeros(0, np.uint64)
             self.rows = np.zeros(len(self.offsets), np.int64)
             return
-        self.starts, self.ends = _edges(self.data, self.offsets)
+        self.starts, self.ends = _edges(self.data, self.offsets, breaks)
         self.rows = np.searchsorted(self.starts, self.offsets)
         self.ids = mix(span_hashes(self.data, self.starts, self.ends, _LOWER_WEIGHTS))
 
