@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.linking import components, confirmed_links, in_blocks, key_links
+from rosterflow.llm.linking import components, confirmed_links, in_blocks, key_links, set_linker
 from rosterflow.llm.textscan import Words, distinct_in_rows, list_column, mix, row_slices, row_sums, shingles
 from rosterflow.session import materialize, release
 
@@ -70,32 +70,6 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
-def _set_linker(percent: int):
-    def linker(sets: list[np.ndarray]):
-        """Exact Jaccard similarity of one set with others, by marking its members."""
-        sizes = np.array([len(s) for s in sets])
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        members = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        mark = np.zeros(members.max() + 1, np.int64)
-
-        def linked(row: int, others: np.ndarray) -> np.ndarray:
-            near = (100 * sizes[others] >= percent * sizes[row]) & (100 * sizes[row] >= percent * sizes[others])
-            if not near.any():
-                return near
-            close = others[near]
-            mark[members[offsets[row] : offsets[row + 1]]] = 1
-            ends = np.cumsum(sizes[close])
-            at = np.arange(ends[-1]) + np.repeat(offsets[close] - ends + sizes[close], sizes[close])
-            common = np.add.reduceat(mark[members[at]], ends - sizes[close])
-            mark[members[offsets[row] : offsets[row + 1]]] = 0
-            near[near] = 100 * common >= percent * (sizes[close] + sizes[row] - common)
-            return near
-
-        return linked
-
-    return linker
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """Groups of documents joined by chains of similar word-shingle sets.
@@ -128,7 +102,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
         values, offsets = _shingle_sets(batch.column(2), shingle)
         return np.split(values, offsets[1:-1])
 
-    links = confirmed_links(texts, prepare, _set_linker(percent))
+    links = confirmed_links(texts, prepare, set_linker(percent))
     copies = usable.join(unique.where("n > 1").drop("n"), same).where("id != rep").select(
         F.col("rep").alias("a"), F.col("id").alias("b"))
     groups = components(links.union(copies))
