@@ -6,15 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Number-like cell text: optional sign, digits with an optional fraction or a bare fraction,
 # optional trailing percent sign; nothing else, no white space.
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)%?\z"
 
 
 def timestamp_text(ts: Column) -> Column:
-    """Timestamp as 'yyyy-MM-dd HH:mm:ss', fractions dropped, no zone conversion."""
-    return F.date_format(ts, STAMP_FORMAT)
+    """Zone-less timestamp as 'yyyy-MM-dd HH:mm:ss', fractions dropped, in any session time zone."""
+    return F.substring(ts.cast("string") if isinstance(ts, Column) else F.col(ts).cast("string"), 1, 19)
 
 
 def cell_number(value: Column) -> Column:

@@ -24,9 +24,18 @@ def _parsed(spark: SparkSession, folder: str, reuse: bool = True) -> DataFrame:
     return pages.distinct_pages(tables.page_snapshots(spark, folder), reuse=reuse)
 
 
-def _refresh_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's current page, parsed; older pages are read only where newer ones are unusable."""
+    return pages.newest_usable_pages(tables.page_snapshots(spark, folder))
+
+
+def _current_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
+    return _refresh_inputs(spark, folder, _current(spark, folder))
+
+
+def _refresh_inputs(spark: SparkSession, folder: str, parsed: DataFrame | None = None) -> refresh.RefreshInputs:
     return refresh.RefreshInputs(
-        _parsed(spark, folder),
+        _parsed(spark, folder) if parsed is None else parsed,
         tables.name_aliases(spark, folder),
         tables.workbooks(spark, folder),
         tables.sheet_cells(spark, folder),
@@ -38,13 +47,15 @@ def _refresh_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
 
 
 def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive each event's latest fetched page (a new archive version) and return it.
+    """Archive each event's latest fetched page in place of the previous copy, and return it.
+
+    ``store.current_table(spark, "page_archive")`` reads the archive.
 
     Failed fetches (NULL html) are never archived; they are written to the snapshot quarantine.
     """
     snapshots = tables.page_snapshots(spark, folder)
     store.write_new_table(pages.null_html_quarantine(snapshots), "snapshot_quarantine")
-    return store.write_archive_version(pages.latest_snapshots(snapshots), "page_archive")
+    return store.write_new_table(pages.latest_snapshots(snapshots), "page_archive")
 
 
 def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,12 +135,12 @@ def board_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_board(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's current leaderboard: the deduplicated, keyed rows of its latest usable page."""
-    return roster.current_board(_parsed(spark, folder), tables.name_aliases(spark, folder))
+    return roster.current_board(_current(spark, folder), tables.name_aliases(spark, folder))
 
 
 def cutline_current(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's cut-line candidates from the page that supplies its current board."""
-    return roster.cutline_current(_parsed(spark, folder))
+    return roster.cutline_current(_current(spark, folder))
 
 
 def timestamp_format(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,26 +171,26 @@ def roster_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each rostered golfer stands on the tournament's current board, or the miss marker when
     unmatched.
     """
-    return _refresh_inputs(spark, folder).standings.drop("event_id")
+    return _current_inputs(spark, folder).standings.drop("event_id")
 
 
 def roster_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The four live stats (place, total, thru, today) to write for each roster row, or ['???', '',
     '', ''].
     """
-    return roster.roster_enrich(_refresh_inputs(spark, folder).standings)
+    return roster.roster_enrich(_current_inputs(spark, folder).standings)
 
 
 def roster_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows whose key has no player on their tournament's current board."""
-    return roster.roster_unmatched(_refresh_inputs(spark, folder).standings)
+    return roster.roster_unmatched(_current_inputs(spark, folder).standings)
 
 
 def roster_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per golf workbook: roster rows, how many matched the current board, how many missed, and the
     rate.
     """
-    return roster.roster_match_rate(_refresh_inputs(spark, folder).standings)
+    return roster.roster_match_rate(_current_inputs(spark, folder).standings)
 
 
 def empty_roster_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +202,7 @@ def empty_roster_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks whose golf roster cannot be read or refreshed, with the first failing reason."""
-    page_keys = pages.current_page_keys(_parsed(spark, folder, reuse=False))
+    page_keys = pages.current_page_keys(_current(spark, folder))
     return roster.workbook_validation(
         tables.workbooks(spark, folder),
         tables.sheet_tabs(spark, folder),
@@ -219,20 +230,20 @@ def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the live refresh: every cell it would change, with its old and new value."""
-    inputs = _refresh_inputs(spark, folder)
-    return refresh.refresh_diff(inputs.cells, refresh.live_refresh(inputs))
+    inputs = _current_inputs(spark, folder)
+    return refresh.refresh_diff(inputs)
 
 
 def write_column(spark: SparkSession, folder: str) -> DataFrame:
     """The cells table after writing each roster row's place into column F of tab GOLF."""
-    return refresh.write_columns(_refresh_inputs(spark, folder), refresh.LIVE_STATS_COL, 1)
+    return refresh.write_columns(_current_inputs(spark, folder), refresh.LIVE_STATS_COL, 1)
 
 
 def write_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The cells table after writing each roster row's four live stats into columns F to I of tab
     GOLF.
     """
-    return refresh.write_columns(_refresh_inputs(spark, folder), refresh.LIVE_STATS_COL, 4)
+    return refresh.write_columns(_current_inputs(spark, folder), refresh.LIVE_STATS_COL, 4)
 
 
 # ---- cells: reads, clears and block writes -----------------------------------------------------
@@ -503,7 +514,7 @@ def board_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each tournament's current board size before and after deduplication against its entered
     field.
     """
-    parsed = _parsed(spark, folder)
+    parsed = _current(spark, folder)
     board = roster.current_board(parsed, tables.name_aliases(spark, folder))
     return quality.board_completeness(tables.tournaments(spark, folder), parsed, board)
 
@@ -519,7 +530,7 @@ def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For each unmatched roster key, the closest current-board keys of its event within edit
     distance 3.
     """
-    inputs = _refresh_inputs(spark, folder)
+    inputs = _current_inputs(spark, folder)
     unmatched = inputs.standings.where(~F.col("matched")).select(
         "book_id", "row_no", "player_key", "event_id"
     )
@@ -534,7 +545,7 @@ def alias_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct unmatched roster keys per tour and overall (tour NULL)."""
-    inputs = _refresh_inputs(spark, folder)
+    inputs = _current_inputs(spark, folder)
     return quality.unmatched_keys_approx(
         roster.roster_unmatched(inputs.standings),
         inputs.workbooks,
@@ -549,7 +560,7 @@ def cutline_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_live_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cells a live refresh leaves stale: stats below the roster, cut rows below the cut line."""
-    return refresh.stale_cells(_refresh_inputs(spark, folder))
+    return refresh.stale_cells(_current_inputs(spark, folder), tables.sheet_layouts(spark, folder))
 
 
 # ---- streaming ----------------------------------------------------------------------------------
@@ -565,7 +576,7 @@ def live_board_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental run: take the snapshots loaded since the last run into the current pages,
-    then write the refreshed cells as a new table (complete folders only become visible whole)."""
+    then commit the refreshed cells as the current ``cells`` table."""
     source = f"{folder.rstrip('/')}/page_snapshots.parquet"
     root = board_stream.run_page_stream(spark, source, "live_refresh")
     inputs = refresh.RefreshInputs(

@@ -90,11 +90,16 @@ def write_columns(inputs: RefreshInputs, first_col: int = LIVE_STATS_COL, width:
     )
 
 
-def refresh_diff(cells: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Cells that a refresh changes, with old and new value (NULL when absent or deleted)."""
-    old = cells.select(*P.CELL_KEY, F.col("value").alias("old_value"))
-    new = refreshed.select(*P.CELL_KEY, F.col("value").alias("new_value"))
-    both = old.join(new, P.CELL_KEY, "full_outer")
+def refresh_diff(inputs: RefreshInputs) -> DataFrame:
+    """Cells that a live refresh changes, with old and new value (NULL when absent or deleted).
+
+    Only cells that the refresh writes can differ, so its writes are joined with the stored cells.
+    """
+    new = P.patch_winners(live_refresh_patch(inputs)).withColumnRenamed("value", "new_value")
+    old = inputs.cells.select(*P.CELL_KEY, F.col("value").alias("old_value"))
+    both = new.join(old, P.CELL_KEY, "left").select(
+        *P.CELL_KEY, "old_value", F.when(F.col("new_value") != "", F.col("new_value")).alias("new_value")
+    )
     return both.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -111,25 +116,33 @@ def full_refresh_patch(inputs: RefreshInputs, contest_patch: DataFrame, lineup_p
     return staged(stats, 1).unionByName(staged(heads, 2)).unionByName(staged(cards, 3))
 
 
+#: The regions that each stage of a full refresh writes to; those of one stage don't overlap.
+STAGE_REGIONS = {1: ["live_stats", "cutline"], 2: ["contest", "min_cash", "last_updated"], 3: ["lineups"]}
+
+
 def patch_audit(patch_df: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Cells written per (book_id, tab, region); cells outside every named region count under
-    region NULL."""
-    bounds = layouts.select(F.col("tab").alias("_tab"), "region", "r0", "c0", "r1", "c1")
+    """Written cells per (book_id, tab, region), each counted for the region of its last write.
+
+    Cells outside the regions of their stage count under region NULL.
+    """
+    winners = patch_df.groupBy(*P.CELL_KEY).agg(F.max("ord.stage").alias("stage"))
+    stage_of = F.create_map(*[F.lit(x) for n, names in STAGE_REGIONS.items() for r in names for x in (r, n)])
+    bounds = layouts.select(F.col("tab").alias("_tab"), "region", "r0", "c0", "r1", "c1").distinct()
     inside = (
         (F.col("tab") == F.col("_tab"))
-        & (F.col("row_no") >= F.col("r0"))
-        & (F.col("r1").isNull() | (F.col("row_no") <= F.col("r1")))
-        & F.col("col_no").between(F.col("c0"), F.col("c1"))
+        & (stage_of[F.col("region")] == F.col("stage"))
+        & cellsrc.in_region(F.col("row_no"), F.col("col_no"))
     )
-    tagged = patch_df.join(bounds, inside, "left")
+    tagged = winners.join(bounds, inside, "left")
     return tagged.groupBy("book_id", "tab", "region").agg(F.count("*").alias("cells"))
 
 
-def stale_cells(inputs: RefreshInputs) -> DataFrame:
+def stale_cells(inputs: RefreshInputs, layouts: DataFrame) -> DataFrame:
     """Cells of refreshed golf workbooks that a refresh leaves in place although they no longer
     belong to the current data: live stats (F:I) below the last roster row, and cut-line values
     and percents (L and N) below the current page's cut rows (all of them when the page has no
     usable cut line). Clearing these before writing keeps a shorter block from leaving stale rows.
+    Cells of the lineup region, which the cut-line columns run into, are lineup cards and never stale.
     """
     books = inputs.valid_books()
     cut_rows = pages.current_pages(inputs.parsed).select(
@@ -146,7 +159,9 @@ def stale_cells(inputs: RefreshInputs) -> DataFrame:
     golf = inputs.cells.where(
         (F.col("tab") == cellsrc.GOLF_TAB) & F.col("col_no").isin(*stat_cols, *cut_cols)
     )
-    placed = golf.join(frames, "book_id")
+    lineups = cellsrc.region_bounds(layouts, "lineups").distinct()
+    cards = (golf["tab"] == lineups["tab"]) & cellsrc.in_region(F.col("row_no"), F.col("col_no"))
+    placed = golf.join(F.broadcast(lineups), cards, "left_anti").join(frames, "book_id")
     region = (
         F.when(F.col("col_no").isin(*stat_cols) & (F.col("row_no") > F.col("last_row")), "live_stats")
         .when(

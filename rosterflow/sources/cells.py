@@ -36,19 +36,21 @@ def cells_in_region(cells: DataFrame, layouts: DataFrame, region: str) -> DataFr
 
 
 def range_read(cells: DataFrame, layouts: DataFrame, region: str) -> DataFrame:
-    """Ragged rows of ``region``: columns c0 up to the row's last cell, '' for gaps.
+    """Ragged rows of ``region``: columns c0 up to the row's last non-empty cell, '' for gaps.
 
-    Rows without a cell in the region are omitted; row_idx is row_no - r0.
+    Rows without a cell in the region are omitted, and rows of blank cells are empty lists; row_idx
+    is row_no - r0.
     """
     inside = cells_in_region(cells, layouts, region)
     rows = inside.groupBy("book_id", "tab", "row_no", "r0", "c0").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("m"),
-        F.max("col_no").alias("last_col"),
+        F.max(F.when(F.col("value") != "", F.col("col_no"))).alias("last_col"),
     )
     vals = F.transform(
         F.sequence(F.col("c0"), F.col("last_col")),
         lambda c: F.coalesce(F.try_element_at(F.col("m"), c), F.lit("")),
     )
+    vals = F.when(F.col("last_col").isNull(), F.array().cast("array<string>")).otherwise(vals)
     return rows.select(
         "book_id",
         "tab",
@@ -132,12 +134,13 @@ inside AS (
   WHERE c.row_no >= reg.r0 AND (reg.r1 IS NULL OR c.row_no <= reg.r1)
     AND c.col_no BETWEEN reg.c0 AND reg.c1),
 byrow AS (
-  SELECT book_id, tab, row_no, r0, c0, max(col_no) AS last_col,
+  SELECT book_id, tab, row_no, r0, c0, max(col_no) FILTER (WHERE value <> '') AS last_col,
          list({{'col_no': col_no, 'value': value}}) AS cs
   FROM inside GROUP BY book_id, tab, row_no, r0, c0)
 SELECT book_id, tab, CAST(row_no - r0 AS INTEGER) AS row_idx,
-       list_transform(generate_series(c0, last_col),
-                      lambda x: coalesce(list_filter(cs, lambda s: s.col_no = x)[1].value, '')) AS vals
+       coalesce(list_transform(generate_series(c0, last_col),
+                               lambda x: coalesce(list_filter(cs, lambda s: s.col_no = x)[1].value, '')),
+                []) AS vals
 FROM byrow"""
 
 

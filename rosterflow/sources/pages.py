@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow.functions import html_extract
-from rosterflow.session import materialize
+from rosterflow.operators.ordinals import group_row_numbers
+from rosterflow.session import broadcast_if_small, materialize
 
 # Workers need only the standard library and pyarrow to run the extractor.
 cloudpickle.register_pickle_by_value(html_extract)
@@ -185,6 +186,34 @@ def current_pages(parsed: DataFrame) -> DataFrame:
     return parsed.join(current_page_keys(parsed), ["event_id", "snapshot_id"], "left_semi")
 
 
+def newest_usable_pages(snapshots: DataFrame) -> DataFrame:
+    """The parsed row of each event's current page, parsing no more pages than needed.
+
+    Snapshots are numbered per event from the newest by their light columns. The first of each event
+    is parsed. Events whose page was rejected try the next two, then four, and so on, until every
+    event has a usable page or no pages left.
+    """
+    light = snapshots.where(F.col("event_id").isNotNull()).select("event_id", "fetched_at", "snapshot_id").distinct()
+    at = F.col("fetched_at")  # taken apart, since going through seconds since 1970 would need a time zone
+    seconds = (F.date_diff(at.cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour(at)) * 60 + F.minute(at)
+    micros = seconds.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
+    newest = light.withColumn("_age", -micros)
+    newest = newest.withColumn("_id", -F.col("snapshot_id")).drop("fetched_at")
+    left = group_row_numbers(newest, ["event_id"], ["_age", "_id"], "nth").select("event_id", "snapshot_id", "nth")
+    left = materialize(left)
+    found, first, number = None, 0, 1
+    while True:
+        tried = materialize(left.where(F.col("nth").between(first, first + number - 1)))
+        if found is not None and tried.isEmpty():
+            return found
+        wanted = broadcast_if_small(tried.select("event_id", "snapshot_id"))
+        parsed = distinct_pages(snapshots.join(wanted, ["event_id", "snapshot_id"], "left_semi"))
+        usable = current_pages(parsed)
+        found = usable if found is None else found.unionByName(usable)
+        left = left.join(usable.select("event_id"), "event_id", "left_anti")
+        first, number = first + number, 2 * number
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each event's latest fetched page with html, the raw row unchanged (for the archive).
 

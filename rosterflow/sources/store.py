@@ -1,9 +1,10 @@
-"""Where jobs write their results: new cells tables and the page archive.
+"""Where jobs write their results: new cells tables, the page archive and stream state.
 
-Results go under ``rosterflow.output.dir`` when the session sets it, else under the session's
-shared checkpoint folder, else under the warehouse folder. Nothing is ever deleted: a new cells
-table is a new folder per run, and the archive keeps one version folder per run, the newest being
-the current copy. Reading a result back from storage also cuts its lineage.
+Results go under ``spark.rosterflow.output.dir`` when the session sets it, else under the configured
+checkpoint folder, else under the warehouse folder. The root is the same in every application with
+the same settings. Every run writes a version of its own, which counts from the moment its
+``_SUCCESS`` marker is there. The newest such version is the current table, so readers never see a
+run that stopped half-way.
 """
 
 from __future__ import annotations
@@ -12,19 +13,16 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterflow.session import checkpoint_dir
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("rosterflow.output.dir", None)
+    root = spark.conf.get("spark.rosterflow.output.dir", None)
     if root:
         return root.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return ckpt.rstrip("/") + "/rosterflow-tables"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rosterflow-tables"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return (shared or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/rosterflow-tables"
 
 
 def run_id() -> str:
@@ -41,12 +39,23 @@ def write_new_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_archive_version(df: DataFrame, name: str) -> DataFrame:
-    """Add ``df`` as the newest version of archive ``name`` and read that version back."""
-    spark = df.sparkSession
-    path = f"{output_root(spark)}/{name}"
-    version = run_id()
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
-        path
-    )
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+def list_files(spark: SparkSession, path: str) -> list:
+    """Status of the files and folders directly under ``path``, or of ``path`` if it is a file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return list(system.listStatus(where)) if system.exists(where) else []
+
+
+def newest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest complete version of table ``name``."""
+    found = [s.getPath().toString() for s in list_files(spark, f"{output_root(spark)}/{name}") if s.isDirectory()]
+    for path in sorted(found, reverse=True):
+        if any(s.getPath().getName() == "_SUCCESS" for s in list_files(spark, path)):
+            return path
+    return None
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest complete version of table ``name``, or None before the first."""
+    path = newest_version(spark, name)
+    return spark.read.parquet(path) if path else None

@@ -9,7 +9,10 @@ the ``best`` table. The current page of an event is the greatest row of that tab
 * a stop at any point loses nothing: the stream checkpoint records which files were processed,
   and a batch replayed after a failure only appends rows that are already dominated.
 
-Both tables are plain Parquet folders under the stream's state root, one sub-folder per batch.
+Files are known by path, size and time, so a file that was rewritten with more rows is read again,
+from the latest load time seen. The tables are Parquet folders under the stream's state root, which
+stays the same between applications. After each run the best pages are merged into one new version
+of the ``current`` table, so a run reads that version and the batches since.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
+    # Old files may land late: none is passed over for its age.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in source and os.path.isfile(source):
@@ -58,38 +63,75 @@ def _process_batch(root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = pages.parse_pages(batch).persist()
         try:
-            tag = f"batch={batch_id}/attempt={store.run_id()}"
+            tag = f"attempt={store.run_id()}"
             pages.page_quarantine(parsed).write.parquet(f"{root}/quarantine/{tag}")
-            # At most one row per event of the batch: one file keeps the folder from filling
-            # with small files over a long-running stream.
-            batch_best(parsed).coalesce(1).write.parquet(f"{root}/best/{tag}")
+            batch_best(parsed).write.parquet(f"{root}/best/{tag}")
+            batch.agg(F.max("loaded_at").alias("loaded_at")).write.parquet(f"{root}/loaded/{tag}")
         finally:
             parsed.unpersist()
 
     return process
 
 
+def _listing(spark: SparkSession, source: str) -> DataFrame:
+    """Path, size and modification time of every stored file of ``source``."""
+    files = [
+        (s.getPath().toString(), f"{s.getLen()} {s.getModificationTime()}")
+        for s in store.list_files(spark, source)
+        if s.isFile() and not s.getPath().getName().startswith(("_", "."))
+    ]
+    return spark.createDataFrame(files, "path string, state string")
+
+
 def run_page_stream(spark: SparkSession, source: str, name: str = "pages") -> str:
-    """Process every snapshot file not yet seen by this stream, then stop. Returns the root."""
+    """Process every snapshot not yet seen by this stream, then stop. Returns the root.
+
+    When a file seen before has changed, the source is streamed again under a new checkpoint, but
+    only rows at or after the latest load time seen are parsed.
+    """
     root = state_root(spark, name, source)
+    table = f"streams/{os.path.basename(root)}/files"
+    files, seen = _listing(spark, source), store.current_table(spark, table)
+    number, since = 0, None
+    if seen is not None:
+        last = seen.agg(F.max("checkpoint").alias("n"), F.max("since").alias("since")).first()
+        number, since = last.n or 0, last.since
+        changed = files.join(seen.select("path", F.col("state").alias("old")), "path").where("state != old")
+        if not changed.isEmpty():
+            number += 1
+            since = spark.read.parquet(f"{root}/loaded").agg(F.max("loaded_at").alias("m")).first().m
+    snapshots = snapshot_stream(spark, source)
+    if since is not None:
+        snapshots = snapshots.where(F.col("loaded_at") >= F.lit(since))
     query = (
-        snapshot_stream(spark, source)
-        .writeStream.foreachBatch(_process_batch(root))
-        .option("checkpointLocation", f"{root}/checkpoint")
+        snapshots.writeStream.foreachBatch(_process_batch(root))
+        .option("checkpointLocation", f"{root}/checkpoint-{number}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    loaded_type = snapshots.schema["loaded_at"].dataType
+    store.write_new_table(
+        files.select("path", "state", F.lit(number).alias("checkpoint"), F.lit(since).cast(loaded_type).alias("since")),
+        table,
+    )
+    store.write_new_table(current_parsed_pages(spark, root), f"streams/{os.path.basename(root)}/current")
     return root
 
 
 def current_parsed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Current page of every event seen so far, in the parsed-page shape."""
-    best = spark.read.parquet(f"{root}/best").drop("batch", "attempt")
+    best = spark.read.parquet(f"{root}/best")
+    merged = store.newest_version(spark, f"streams/{os.path.basename(root)}/current")
+    if merged:
+        since = best.where(F.col("attempt") > os.path.basename(merged)).drop("attempt")
+        best = since.unionByName(spark.read.parquet(merged))
+    else:
+        best = best.drop("attempt")
     top = best.groupBy("event_id").agg(F.max(F.struct(*BEST_STRUCT)).alias("b"))
-    return top.select("b.snapshot_id", "event_id", *[f"b.{c}" for c in BEST_STRUCT if c != "snapshot_id"])
+    return top.select("b.snapshot_id", "event_id", *[F.col(f"b.{c}") for c in BEST_STRUCT if c != "snapshot_id"])
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    q = spark.read.parquet(f"{root}/quarantine").drop("batch", "attempt")
+    q = spark.read.parquet(f"{root}/quarantine").drop("attempt")
     return q.dropDuplicates(["snapshot_id", "extractor"])

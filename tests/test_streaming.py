@@ -79,3 +79,19 @@ def test_a_late_older_page_does_not_replace_the_current_page(spark, folder):
     # Events first seen in the older pages gain a board; no event already shown changes.
     events_before = {r[0] for r in before}
     assert [r for r in after if r[0] in events_before] == before
+
+
+def test_a_rewritten_file_and_an_old_file_are_both_read(spark, data_root):
+    pages = pq.read_table(os.path.join(data_root, "sf0.01", "page_snapshots.parquet"))
+    pages = pages.sort_by([("loaded_at", "ascending"), ("snapshot_id", "ascending")])
+    third = pages.num_rows // 3
+    root = _folder_with(os.path.join(data_root, "sf0.01"), pages.slice(0, third))
+    jobs.live_board_stream(spark, root)
+    target = os.path.join(root, "page_snapshots.parquet")
+    pq.write_table(pages.slice(0, 2 * third), os.path.join(target, "part-0.parquet"))
+    jobs.live_board_stream(spark, root)
+    late = os.path.join(target, "late.parquet")
+    pq.write_table(pages.slice(2 * third), late)
+    os.utime(late, (1_600_000_000, 1_600_000_000))
+    whole = _folder_with(os.path.join(data_root, "sf0.01"), pages)
+    assert _rows(jobs.live_board_stream(spark, root)) == _rows(jobs.current_board(spark, whole))
