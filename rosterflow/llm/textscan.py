@@ -173,9 +173,11 @@ def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row's values; an empty row has 0."""
-    total = np.concatenate((np.zeros(1, values.dtype), values))
-    out = np.add.reduceat(total, np.minimum(offsets[:-1] + 1, len(values)))
-    return np.where(np.diff(offsets) > 0, out, 0).astype(values.dtype)
+    out = np.zeros(len(offsets) - 1, values.dtype)
+    filled = np.diff(offsets) > 0
+    if filled.any():
+        out[filled] = np.add.reduceat(values, offsets[:-1][filled])
+    return out
 
 
 def list_column(values: pa.Array, offsets: np.ndarray) -> pa.Array:
