@@ -51,8 +51,13 @@ def load_tokenizer(name: str):
     return _loaded[name]
 
 
-#: A piece that ends in ASCII punctuation after an ASCII letter or digit: always two pre-tokens.
-_TAIL = re.compile(rb"(.*[A-Za-z0-9])([!-/:-@\[-`{-~]+)", re.S).fullmatch
+#: A piece that ends in ASCII punctuation after a digit or a letter up to U+00FF: always two pre-tokens.
+_TAIL = re.compile(rb"(.*(?:[A-Za-z0-9]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([!-/:-@\[-`{-~]+)", re.S).fullmatch
+#: A word of small letters up to U+00FF: one pre-token, which no normalisation changes.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
+#: Byte-level vocabularies write bytes that aren't visible characters of Latin-1 as U+0100 and up.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class PieceTable(dict):
@@ -72,11 +77,19 @@ class PieceTable(dict):
         parts = [(tokenizer.encode(text, add_special_tokens=False).ids) for text in ("Ab, c", "ab", ",", "c")]
         if parts[0] != parts[1] + parts[2] + parts[3]:
             raise ValueError("the tokenizer must drop white space and case and part words from punctuation")
+        probes = ["river", "straße", "été", "niño", "ouverture"]
+        self.direct = False
+        expected = [self._encode(p.encode()) for p in probes]
+        self.direct = True
+        self.direct = expected == [self._encode(p.encode()) for p in probes]
         self.frequent = {piece: self._encode(piece) for piece in frequent}
         super().__init__(self.frequent)
 
     def _encode(self, word: bytes):
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        if self.direct and _PLAIN(word):  # the vocabulary's merges alone, at half the time
+            found = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        else:
+            found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return array("I", found).tobytes() if self.ids else len(found)
 
     def _word(self, word: bytes):
