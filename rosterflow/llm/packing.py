@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.textscan import row_slices
-from rosterflow.llm.tokens import frequent_pieces, piece_table
+from rosterflow.llm.tokens import piece_table
 from rosterflow.session import materialize
 
 #: A sequence with at most this share left over is final before the last round.
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     little-endian unsigned 32-bit numbers.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    table = piece_table(docs, tokenizer_path, frequent_pieces(rows), ids=True)
+    table = piece_table(docs, tokenizer_path, [], ids=True)
     end = np.array([end_id], "<u4").tobytes()
     kind = rows.schema["key"].dataType.simpleString()
 

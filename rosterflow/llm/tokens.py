@@ -24,8 +24,8 @@ from rosterflow.llm.textscan import row_slices
 
 #: Pieces in the broadcast table, whatever the corpus: a few MB to send, tens of MB to hold.
 FREQUENT = 100_000
-#: Pieces a worker remembers beyond those; past that it starts afresh.
-REMEMBERED = 600_000
+#: Pieces, and words within them, that a worker remembers beyond those; past that it starts afresh.
+REMEMBERED = 800_000
 #: Pieces counted at a time before a partition reports its most frequent ones.
 COUNTED = 400_000
 
@@ -70,7 +70,7 @@ class PieceTable(dict):
     """
 
     def __init__(self, tokenizer, frequent: list[bytes], ids: bool):
-        self.tokenizer, self.ids = tokenizer, ids
+        self.tokenizer, self.model, self.ids = tokenizer, tokenizer.model, ids
         special = {t.content[0] for t in tokenizer.get_added_tokens_decoder().values() if t.content}
         self.special = re.compile(b"|".join(re.escape(c.encode()) for c in special) or b"(?!)").search
         self.words: dict = {}
@@ -87,7 +87,7 @@ class PieceTable(dict):
 
     def _encode(self, word: bytes):
         if self.direct and _PLAIN(word):  # the vocabulary's merges alone, at half the time
-            found = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+            found = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
         else:
             found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return array("I", found).tobytes() if self.ids else len(found)
@@ -101,7 +101,7 @@ class PieceTable(dict):
         return found
 
     def __missing__(self, piece: bytes):
-        if len(self) >= len(self.frequent) + REMEMBERED // 2:
+        if len(self) >= len(self.frequent) + REMEMBERED:
             self.clear()
             self.update(self.frequent)
         if self.special(piece):
