@@ -56,6 +56,13 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def share_text(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` (integers) as a percentage with one decimal, exact halves rounded up."""
+    tenths = F.call_function("div", 2000 * part + whole, 2 * whole)
+    return F.concat(F.call_function("div", tenths, F.lit(10)).cast("string"), F.lit("."),
+                    (tenths % 10).cast("string"), F.lit("%"))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 CELL_TYPING_SQL = r"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import contests, keys, lineups, patch, quality, regions, roster
+from rosterflow.operators import contest_blocks, contests, keys, lineups, patch, quality, regions, roster
 from rosterflow.plans import refresh
 from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
@@ -220,7 +220,10 @@ def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Written next to the new cells: the rejected pages and workbooks with their reasons, and the
     roster rows no board row matched.
     """
-    inputs = _refresh_inputs(spark, folder)
+    return _stored_refresh(_refresh_inputs(spark, folder))
+
+
+def _stored_refresh(inputs: refresh.RefreshInputs) -> DataFrame:
     inputs.standings = materialize(inputs.standings)  # read by the miss report and the refresh
     store.write_new_table(pages.page_quarantine(inputs.parsed), "page_quarantine")
     store.write_new_table(inputs.rejected_books, "workbook_quarantine")
@@ -228,6 +231,33 @@ def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_new_table(refresh.live_refresh(inputs), "cells")
 
 
+def save_pages(spark: SparkSession, folder: str) -> str:
+    """Save each event's latest fetched page as a file of its own; the new folder that holds them.
+
+    It takes the place of the previous copy: ``store.newest_version(spark, "page_files")`` names it.
+    """
+    path = store.new_path(spark, "page_files")
+    pages.save_page_files(pages.latest_snapshots(tables.page_snapshots(spark, folder)), path)
+    return path
+
+
+def saved_page_refresh(spark: SparkSession, folder: str, saved: DataFrame, strict: bool = False) -> DataFrame:
+    """``live_refresh`` with the pages of ``saved`` (see ``pages.read_saved_pages``), one for each event.
+
+    No older page stands in for a bad one. With ``strict``, a rejected leaderboard or an empty
+    roster raises ValueError before anything is written.
+    """
+    inputs = _refresh_inputs(spark, folder, pages.distinct_pages(saved))
+    if strict:
+        bad = inputs.parsed.where("board_reason IS NOT NULL").select("event_id", "board_reason").first()
+        if bad:
+            raise ValueError(f"leaderboard of event {bad.event_id} is rejected: {bad.board_reason}")
+        empty = inputs.rejected_books.where("reason = 'empty_roster'").first()
+        if empty:
+            raise ValueError(f"workbook {empty.book_id} has an empty roster")
+    return _stored_refresh(inputs)
+
+
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the live refresh: every cell it would change, with its old and new value."""
     inputs = _current_inputs(spark, folder)
@@ -418,9 +448,11 @@ def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
     Tabs whose lineups cannot be laid out (unknown sport, a card outside the region) are left
     unchanged and written, with the reason, to the lineup quarantine.
     """
-    laid_out = lineups.LineupLayout(
-        tables.lineup_slots(spark, folder, tracked_only=True), tables.sheet_layouts(spark, folder)
-    )
+    return _stored_lineups(spark, folder, tables.lineup_slots(spark, folder, tracked_only=True))
+
+
+def _stored_lineups(spark: SparkSession, folder: str, slots: DataFrame) -> DataFrame:
+    laid_out = lineups.LineupLayout(slots, tables.sheet_layouts(spark, folder))
     store.write_new_table(laid_out.quarantine(), "lineup_quarantine")
     merged = patch.merge_patch(tables.sheet_cells(spark, folder), laid_out.report_patch())
     return store.write_new_table(merged, "cells")
@@ -445,6 +477,72 @@ def entrant_standings(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.entrant_standings(tables.read_table(spark, folder, "lineup_slots"))
 
 
+def entrant_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entrant's record over all contests: entries, cashes and whether any entry is tracked."""
+    return contest_blocks.entrant_record(
+        tables.read_table(spark, folder, "lineup_slots"), tables.contest_details(spark, folder)
+    )
+
+
+def _with_live_line(spark: SparkSession, folder: str, slots: DataFrame) -> DataFrame:
+    parsed = _current(spark, folder)
+    board = roster.current_board(parsed, tables.name_aliases(spark, folder))
+    keys_ = pages.current_page_keys(parsed)
+    return contest_blocks.with_live_line(slots, tables.workbooks(spark, folder), board, keys_)
+
+
+def lineup_cut_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How many players of each golf entry can be expected to make the cut, from the current boards."""
+    golf = tables.lineup_slots(spark, folder).where(F.col("tab") == cellsrc.GOLF_TAB)
+    return contest_blocks.cut_outlook(_with_live_line(spark, folder, golf))
+
+
+def live_lineup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """``lineup_report`` with each golfer's current place and score on the golf cards."""
+    slots = _with_live_line(spark, folder, tables.lineup_slots(spark, folder, tracked_only=True))
+    shown = F.when(F.col("matched"), F.col("place")).when(F.col("has_page"), roster.MISS[0])
+    score = F.when(F.col("matched"), F.col("total_score")).when(F.col("has_page"), "")
+    slots = slots.withColumn("live_pos", shown).withColumn("live_score", score)
+    return _stored_lineups(spark, folder, slots)
+
+
+def lineup_train_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lineups that most entries of each contest share into the tab's train block.
+
+    Tabs with a lineup too long for the block stay unchanged and go to the train quarantine.
+    """
+    trains = contest_blocks.TrainBlocks(tables.lineup_slots(spark, folder), tables.sheet_layouts(spark, folder))
+    store.write_new_table(trains.quarantine(), "train_quarantine")
+    return store.write_new_table(trains.write(tables.sheet_cells(spark, folder)), "cells")
+
+
+def non_cashing_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the players that entries outside the money hold most into each tab's non-cashing block."""
+    written = contest_blocks.non_cashing_write(
+        tables.sheet_cells(spark, folder), tables.read_table(spark, folder, "lineup_slots"),
+        tables.contest_details(spark, folder), tables.sheet_layouts(spark, folder),
+    )
+    return store.write_new_table(written, "cells")
+
+
+def ownership_column_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each listed player's ownership in the contest next to the names of every sport tab."""
+    written = contest_blocks.ownership_write(
+        tables.sheet_cells(spark, folder), tables.read_table(spark, folder, "lineup_slots"),
+        tables.sheet_layouts(spark, folder),
+    )
+    return store.write_new_table(written, "cells")
+
+
+def standings_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every contest tab's standings from its entries, under the tab's own headers."""
+    written = contest_blocks.standings_write(
+        tables.sheet_cells(spark, folder), tables.read_table(spark, folder, "lineup_slots"),
+        tables.sheet_layouts(spark, folder),
+    )
+    return store.write_new_table(written, "cells")
+
+
 # ---- contest headers ----------------------------------------------------------------------------
 
 

@@ -72,7 +72,8 @@ def _is_golf():
 def lineup_cards(slots: DataFrame, golf: bool | None = None) -> DataFrame:
     """Card rows (book_id, tab, entry_id, card_row, vals) of tracked entries.
 
-    ``golf`` True keeps golf tabs, False the others, None builds both kinds.
+    ``golf`` True keeps golf tabs, False the others, None builds both kinds. Slots with the columns
+    ``live_pos`` and ``live_score`` fill the last two columns of golf cards.
     """
     tracked = slots.where(F.col("tracked"))
     entries = tracked_entries(tracked)
@@ -107,8 +108,9 @@ def lineup_cards(slots: DataFrame, golf: bool | None = None) -> DataFrame:
     by_slot = Window.partitionBy("entry_id").orderBy("slot")
     salary, fpts = _text(tracked, "salary"), _text(tracked, "fpts")
     value, own = _text(tracked, "player_value"), _text(tracked, "ownership")
+    live = [F.col(c) if c in tracked.columns else null for c in ("live_pos", "live_score")]
     player_vals = F.when(
-        _is_golf(), F.array(F.col("player"), salary, fpts, value, own, null, null)
+        _is_golf(), F.array(F.col("player"), salary, fpts, value, own, *live)
     ).otherwise(F.array(F.col("pos"), F.col("player"), salary, fpts, value, own))
     players = tracked.select(
         "book_id",

@@ -55,6 +55,20 @@ def merge_patch(cells: DataFrame, patch: DataFrame) -> DataFrame:
     return kept.unionByName(winners.where(F.col("value") != ""))
 
 
+def column_cells(rows: DataFrame, first_col: Column | int, start_row: Column | int) -> DataFrame:
+    """Cells of any values written to adjacent columns from a start row down.
+
+    ``rows`` has ``book_id``, ``tab``, ``row_idx`` (0 is the start row) and ``vals``, an array with one
+    text for each column from ``first_col``. The corner may be a column of ``rows``.
+    """
+    col, row = (x if isinstance(x, Column) else F.lit(x) for x in (first_col, start_row))
+    cells = rows.select(
+        "book_id", "tab", (row + F.col("row_idx")).alias("row_no"), col.alias("_first"),
+        F.posexplode("vals").alias("_k", "value"),
+    )
+    return cells.select("book_id", "tab", "row_no", (F.col("_first") + F.col("_k")).alias("col_no"), "value")
+
+
 def block_elements(blocks: DataFrame, layouts: DataFrame) -> DataFrame:
     """Block rows placed in their regions and exploded to one row per non-NULL element."""
     placed = blocks.join(layouts, ["tab", "region"])

@@ -35,6 +35,16 @@ def cells_in_region(cells: DataFrame, layouts: DataFrame, region: str) -> DataFr
     return joined.where(in_region(F.col("row_no"), F.col("col_no")))
 
 
+def first_headers(cells: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
+    """(book_id, tab) and, named after each of ``names``, the first header column with exactly that text.
+
+    A column is NULL where the tab lacks that header; tabs with none of them give no row.
+    """
+    headers = cells_in_region(cells.where(F.col("value").isin(names)), layouts, "header")
+    first = [F.min(F.when(F.col("value") == name, F.col("col_no"))).alias(name) for name in names]
+    return headers.groupBy("book_id", "tab").agg(*first)
+
+
 def range_read(cells: DataFrame, layouts: DataFrame, region: str) -> DataFrame:
     """Ragged rows of ``region``: columns c0 up to the row's last non-empty cell, '' for gaps.
 

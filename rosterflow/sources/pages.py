@@ -89,6 +89,22 @@ def read_page_files(spark, path: str, event_pattern: str = EVENT_IN_PATH) -> Dat
     )
 
 
+def save_page_files(snapshots: DataFrame, path: str) -> None:
+    """Save pages (``event_id``, ``html``) as one UTF-8 file each, ``<path>/event=<id>/``.
+
+    Spark ends every text file with a line break; ``read_saved_pages`` takes it off again. ``path``
+    must not exist yet.
+    """
+    pages = snapshots.select(F.col("event_id").alias("event"), F.col("html").alias("value"))
+    pages.write.partitionBy("event").mode("errorifexists").text(path)
+
+
+def read_saved_pages(spark, path: str) -> DataFrame:
+    """Pages saved by ``save_page_files`` as page snapshot rows, text unchanged."""
+    html = F.substr("html", F.lit(1), F.length("html") - 1)
+    return read_page_files(spark, path).withColumn("html", html)
+
+
 def _parse(snapshots: DataFrame) -> tuple[DataFrame, bool]:
     src, spread = _spread_for_parsing(
         snapshots.select("snapshot_id", "event_id", "fetched_at", "html")

@@ -31,10 +31,15 @@ def run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """The folder of a new version of table ``name``."""
+    return f"{output_root(spark)}/{name}/{run_id()}"
+
+
 def write_new_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder ``<root>/<name>/<run id>`` and read it back."""
     spark = df.sparkSession
-    path = f"{output_root(spark)}/{name}/{run_id()}"
+    path = new_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
