@@ -4,7 +4,8 @@ This is the only per-row Python in the library. It runs inside Spark tasks (see
 ``rosterflow.sources.pages.parse_pages``), one call per page, on the standard library's HTML
 tokenizer. Elements are nested the way a browser's tree builder nests them: void elements never
 open, an end tag closes every element opened after its match, block starts close an open ``p``,
-and an end tag with no open match is ignored.
+an ``a`` closes the one before it, a table cell or row closes the last one and is ignored outside a
+table, and an end tag with no open match is ignored. What a ``template`` holds isn't part of the page.
 
 What is extracted (all text is the concatenation of descendant text, entities decoded, untrimmed):
 
@@ -57,6 +58,10 @@ SPECIAL_TAGS = frozenset(
 )
 # Scope boundaries for end tags of special elements.
 SCOPE_TAGS = frozenset("applet caption html table td th marquee object template".split())
+# Parts of a table, with the open parts of the same table that each of them closes.
+_CELLS, _SECTIONS = ("td", "th"), ("caption", "colgroup", "tbody", "tfoot", "thead")
+TABLE_PARTS = dict.fromkeys(_CELLS, _CELLS) | {"tr": ("tr", "caption", "colgroup")} | dict.fromkeys(_SECTIONS, _SECTIONS)
+TABLE_BOUNDS = frozenset(("table", "template"))
 
 # Rejection reasons, in the order they are reported.
 NULL_HTML = "null_html"
@@ -95,6 +100,7 @@ class _PageExtractor(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[list] = []  # [tag, closers]
         self.collectors: list[list] = []  # open text buffers
+        self.templates = 0  # open templates
         self.board_state = 0  # 0 not seen, 1 open, 2 closed
         self.rows: list[_Row] = []
         self.open_rows: list[_Row] = []
@@ -141,6 +147,17 @@ class _PageExtractor(HTMLParser):
                 if i >= 0:
                     self._pop_through(i)
                     break
+        elif tag == "a":
+            i = self._find_in_scope("a", SPECIAL_TAGS)
+            if i >= 0:
+                self._pop_through(i)
+        elif tag in TABLE_PARTS:
+            if self._find_in_scope("table", frozenset(("template",))) < 0:
+                return
+            for other in TABLE_PARTS[tag]:
+                i = self._find_in_scope(other, TABLE_BOUNDS)
+                if i >= 0:
+                    self._pop_through(i)
         if tag in VOID_TAGS:
             return
         attr = {}
@@ -148,14 +165,21 @@ class _PageExtractor(HTMLParser):
             if k not in attr:
                 attr[k] = "" if v is None else v
         closers: list = []
-        self._open_element(tag, attr, closers)
+        if tag == "template":
+            self.templates += 1
+            closers.append(self._close_template)
+        elif not self.templates:
+            self._open_element(tag, attr, closers)
         self.stack.append([tag, closers])
 
+    def _close_template(self) -> None:
+        self.templates -= 1
+
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             return
         if tag in SPECIAL_TAGS:
-            i = self._find_in_scope(tag, SCOPE_TAGS)
+            i = self._find_in_scope(tag, TABLE_BOUNDS if tag == "table" or tag in TABLE_PARTS else SCOPE_TAGS)
             if i >= 0:
                 self._pop_through(i)
             return
@@ -168,6 +192,8 @@ class _PageExtractor(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.templates:
+            return
         for buf in self.collectors:
             buf.append(data)
 

@@ -99,6 +99,31 @@ def test_unclosed_and_void_tags_nest_like_a_browser():
     assert rows == [("Ash, Kim", "12", "x", "a", "b", "c", "d")]
 
 
+def _fields(first: str) -> list[str]:
+    """The six field texts of a made-up row whose markup starts with ``first``."""
+    rest = "".join(f'<span id="col_text{i}">{i}</span>' for i in range(6))
+    reason, rows, _, _ = extract_page(f'<div class="table"><div class="datarow" name="Ash, Kim">{first}{rest}</div></div>')
+    assert reason is None and len(rows) == 1
+    return list(rows[0][1:])
+
+
+def test_a_link_closes_the_one_before_it():
+    assert _fields('<a id="col_text0">one<a>two</a>')[0] == "one"
+
+
+def test_table_parts_count_only_inside_a_table():
+    assert _fields('<td id="col_text0">cell</td>')[0] == "0"
+    table = '<table><tr><td id="col_text0">one<td id="col_text1">two<tr><td id="col_text2">three</table>'
+    assert _fields(table)[:3] == ["one", "two", "three"]
+    nested = '<table><tr><td id="col_text0">a<table><tr><td>b</table>c<td id="col_text1">d</table>'
+    assert _fields(nested)[:2] == ["abc", "d"]
+
+
+def test_template_content_is_not_read():
+    assert _fields('<template><b id="col_text0">hidden</b></template>')[0] == "0"
+    assert _fields('<b id="col_text0">seen<template>hidden</template></b>')[0] == "seen"
+
+
 def _stored_pages(root, name):
     path = os.path.join(root, name, "page_snapshots.parquet")
     if not os.path.exists(path):
