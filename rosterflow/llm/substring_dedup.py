@@ -3,13 +3,14 @@
 Sorting every suffix of a corpus would move it a hundred times over. So each window of ``length``
 bytes is sent where its least 40-byte hash belongs; equal windows have the same. Successive windows
 with the same hash travel as one run. Equal runs need no sorting. What is left, mostly runs at the
-edges of copied passages, is sorted exactly: by their first bytes, then in blind tries.
+edges of copied passages, is sorted exactly: by their first bytes, then in blind tries. A passage that
+very many documents share would bring all their edges to one task, so those are dealt out by window.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.textscan import _WEIGHTS, INVERSE, SEGMENT, mix, powers, row_slices, text_bytes
-from rosterflow.session import materialize
+from rosterflow.session import broadcast_if_small, materialize
 
 #: Bytes that a window's deciding hash covers.
 GRAM = 40
@@ -25,6 +26,11 @@ GRAM = 40
 SHALLOW = 32
 #: Runs that a task brings together before it sends them on.
 HELD = 1_000_000
+#: Different runs with one hash that a task may bring together; more are spread over ``SPREAD`` tasks.
+COMMON, SPREAD = 8, 256
+#: Different runs with one hash that are sorted in one task. More are compared window by window.
+SORTED = 10_000
+_SALT = 0xD6E8FEB86659FD93
 
 
 def _totals(data: np.ndarray) -> np.ndarray:
@@ -185,9 +191,31 @@ def repeated_spans(runs: list[bytes], length: int) -> list[tuple[int, int, int]]
     return list(zip(run[sure].tolist(), place[sure].tolist(), (place[sure] + length).tolist()))
 
 
-def _duplicates(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """From whole texts, the spans of equal runs, and the runs left to be sorted."""
-    fields = ["least", "content", "doc", "start", "windows", "several", "state"]
+def _single_windows(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """Each window of the listed ``runs`` as a run of its own, known by the hash of all its bytes."""
+    found = [np.zeros((0, 6), np.int64)]
+    for row, (text, runs) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+        for r in runs:
+            part = np.frombuffer(text, np.uint8)[r["start"] : r["start"] + r["windows"] + length - 1]
+            hashes = _all_hashes(_totals(part), length).view(np.int64)
+            own = np.zeros((len(hashes), 6), np.int64)
+            own[:, 0], own[:, 1], own[:, 2] = row, r["start"] + np.arange(len(hashes)), 1
+            own[:, 3] = own[:, 4] = hashes
+            found.append(own)
+    return np.concatenate(found)
+
+
+def _match_runs(rows: DataFrame, runs_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Compare the runs that ``runs_of`` finds in the batches of ``rows`` (``doc``, ``text``, ...).
+
+    Runs with ``state`` 2 equal another one. Those with 3 may still share windows with others of the same
+    ``least`` hash, and those with 4 are only to be compared with. The rest is unique and left out.
+
+    Each task sends on one of its equal runs. Where it holds many different runs with one hash, it
+    spreads them by content, and a mark tells the other tasks' runs with that hash that there are more.
+    """
+    fields = ["deal", "content", "doc", "start", "windows", "several", "state", "least"]
+    mark = 5
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -202,11 +230,19 @@ def _duplicates(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
             equal = again | np.concatenate((same, [False]))
             # 0: not matched yet, 1: matched, still to be compared with others, 2: matched, a copy
             state = np.where(again, 2, np.where(equal, 1, 0))
-            least = np.where(again, mix((doc + start).astype(np.uint64)).view(np.int64), least)
-            return pa.record_batch([pa.array(x) for x in (least, content, doc, start, count, several, state)], fields)
+            group = np.cumsum(np.concatenate(([True], least[1:] != least[:-1]))) - 1
+            common = ~again & (np.bincount(group, ~again)[group] > COMMON)
+            salted = least.view(np.uint64) + np.uint64(_SALT) * (content.view(np.uint64) % np.uint64(SPREAD) + np.uint64(1))
+            deal = np.where(common, mix(salted).view(np.int64), least)
+            deal = np.where(again, mix((doc + start).astype(np.uint64)).view(np.int64), deal)
+            rows = np.column_stack((deal, content, doc, start, count, several | common, state, least))
+            marks = np.zeros((len(marked := np.unique(least[common])), len(fields)), np.int64)
+            marks[:, 0], marks[:, 1], marks[:, 6] = marked, mix(marked.view(np.uint64)).view(np.int64), mark
+            rows = np.concatenate((rows, marks))
+            return pa.record_batch([pa.array(rows[:, i]) for i in range(len(fields))], fields)
 
         for batch in row_slices(batches):
-            runs = window_runs(*text_bytes(batch.column(1)), length)
+            runs = runs_of(batch)
             runs[:, 0] = batch.column(0).to_numpy(False)[runs[:, 0]]
             held.append(runs)
             size += len(runs)
@@ -217,8 +253,7 @@ def _duplicates(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
             yield sent()
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted. State 3: to be sorted, 4: only to be compared with; 2: matched."""
-        held = np.zeros((0, 7), np.int64)
+        held = np.zeros((0, len(fields)), np.int64)
 
         def settled(rows: np.ndarray) -> pa.RecordBatch:
             plain = np.flatnonzero(rows[:, 6] != 2)
@@ -229,18 +264,20 @@ def _duplicates(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
                 new = new_least | np.concatenate(([True], own[1:, 1] != own[:-1, 1]))
                 kind = np.cumsum(new) - 1
                 copies = np.bincount(kind)[kind] > 1
-                matched = own[copies | (own[:, 6] == 1)].copy()
+                real = own[:, 6] != mark
+                matched = own[real & (copies | (own[:, 6] == 1))].copy()
                 matched[:, 6] = 2
                 group = np.cumsum(new_least) - 1
                 several = (np.bincount(group, new)[group] > 1) | (own[:, 5] == 1)
-                opened = own[several & new].copy()
-                opened[:, 6] = np.where((copies | (own[:, 6] == 1))[several & new], 4, 3)
+                several &= new & real
+                opened = own[several].copy()
+                opened[:, 6] = np.where((copies | (own[:, 6] == 1))[several], 4, 3)
                 kept += [matched, opened]
             out = np.concatenate(kept)
-            return pa.record_batch([pa.array(out[:, i]) for i in range(7)], fields)
+            return pa.record_batch([pa.array(out[:, i]) for i in range(len(fields))], fields)
 
         for batch in batches:
-            rows = np.column_stack([batch.column(i).to_numpy(False) for i in range(7)])
+            rows = np.column_stack([batch.column(i).to_numpy(False) for i in range(len(fields))])
             held = np.concatenate((held, rows))
             if len(held):
                 cut = int(np.searchsorted(held[:, 0], held[-1, 0]))
@@ -251,12 +288,8 @@ def _duplicates(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
             yield settled(held)
 
     schema = ", ".join(f"{f} long" for f in fields)
-    sent = rows.select("doc", "text").mapInArrow(gather, schema)
-    settled = materialize(
-        sent.repartition("least").sortWithinPartitions("least", "content").mapInArrow(settle, schema)
-    )
-    matched = settled.where("state = 2").select("doc", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    return matched, settled.where("state > 2")
+    dealt = rows.mapInArrow(gather, schema).repartition("deal").sortWithinPartitions("deal", "content")
+    return materialize(dealt.mapInArrow(settle, schema).drop("deal", "content", "several"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -269,9 +302,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("key", "text"))
-    matched, opened = _duplicates(rows.where(F.length("text") >= length), length)
-
-    lists = opened.groupBy("doc").agg(F.collect_set(F.struct("least", "start", "windows", "state")).alias("runs"))
+    texts = rows.select("doc", "text")
+    runs = _match_runs(texts.where(F.length("text") >= length),
+                       lambda batch: window_runs(*text_bytes(batch.column(1)), length))
+    opened = runs.where("state > 2")
+    crowds = materialize(opened.groupBy("least").count().where(F.col("count") > SORTED).select("least"))
+    crowded = broadcast_if_small(crowds)
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        lists = chosen.groupBy("doc").agg(F.collect_set(F.struct("least", "start", "windows", "state")).alias("runs"))
+        return texts.join(lists, "doc").select("doc", "text", "runs")
+
+    equal = runs.where("state = 2")
+    if not crowds.isEmpty():
+        windows = _match_runs(with_texts(opened.join(crowded, "least", "left_semi")),
+                              lambda batch: _single_windows(batch, length))
+        equal = equal.union(windows.where("state = 2"))
+    matched = equal.select("doc", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -282,7 +329,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
             yield pa.record_batch([pa.array(x) for x in zip(*out)], ["least", "doc", "start", "state", "bytes"])
 
     schema = "least long, doc long, start long, state long, bytes binary"
-    runs = rows.select("doc", "text").join(lists, "doc").select("doc", "text", "runs").mapInArrow(cut, schema)
+    edges = with_texts(opened.join(crowded, "least", "left_anti")).mapInArrow(cut, schema)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, held = None, []
@@ -301,7 +348,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
             yield _span_batch(out)
         yield _span_batch(spans())
 
-    sorted_runs = runs.repartition("least").sortWithinPartitions("least")
+    sorted_runs = edges.repartition("least").sortWithinPartitions("least")
     spans = matched.union(sorted_runs.mapInArrow(sort, "doc long, start long, end long"))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kind = rows.schema["key"].dataType.simpleString()
