@@ -302,8 +302,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("key", "text"))
-    texts = rows.select("doc", "text")
-    runs = _match_runs(texts.where(F.length("text") >= length),
+    runs = _match_runs(rows.where(F.length("text") >= length).select("doc", "text"),
                        lambda batch: window_runs(*text_bytes(batch.column(1)), length))
     opened = runs.where("state > 2")
     crowds = materialize(opened.groupBy("least").count().where(F.col("count") > SORTED).select("least"))
@@ -311,7 +310,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
 
     def with_texts(chosen: DataFrame) -> DataFrame:
         lists = chosen.groupBy("doc").agg(F.collect_set(F.struct("least", "start", "windows", "state")).alias("runs"))
-        return texts.join(lists, "doc").select("doc", "text", "runs")
+        # With the key, these are the same columns as in the last join, so the texts are shuffled once for both.
+        return rows.join(lists, "doc").select("doc", "text", "runs", "key")
 
     equal = runs.where("state = 2")
     if not crowds.isEmpty():
@@ -323,7 +323,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             out = []
-            for doc, own, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, own, runs in zip(*(c.to_pylist() for c in batch.columns[:3])):
                 out += [(r["least"], doc, r["start"], r["state"], own[r["start"] : r["start"] + r["windows"] + length - 1])
                         for r in runs]
             yield pa.record_batch([pa.array(x) for x in zip(*out)], ["least", "doc", "start", "state", "bytes"])
