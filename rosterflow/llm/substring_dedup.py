@@ -29,7 +29,7 @@ HELD = 1_000_000
 #: Different runs with one hash that a task may bring together; more are spread over ``SPREAD`` tasks.
 COMMON, SPREAD = 8, 256
 #: Different runs with one hash that are sorted in one task. More are compared window by window.
-SORTED = 10_000
+SORTED = 1_000
 _SALT = 0xD6E8FEB86659FD93
 
 
