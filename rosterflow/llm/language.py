@@ -14,8 +14,8 @@ from rosterflow.session import materialize
 
 #: Groups of three-byte runs that a language's text model tells apart.
 RUNS = 1 << 14
-#: Languages told apart: the most declared ones with at least this share of the declared rows.
-LANGUAGES, LEAST_SHARE = 100, 0.001
+#: Runs of the whole corpus that each language's own are added to, so that a few rows can be learned from.
+BORROWED = RUNS / 2
 #: Three-byte runs overlap and repeat, so a text counts as at most so many independent ones.
 INDEPENDENT = 40
 #: How many rows of its own a host needs to weigh as much as its domain, and so on upwards.
@@ -62,7 +62,10 @@ def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def text_models(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log probability of each run group in each language, counted over all rows that declare it."""
+    """Log probability of each run group in each language, counted over all rows that declare it.
+
+    The fewer runs a language has, the more its model leans on the whole corpus.
+    """
     names = pa.array(languages, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,24 +81,29 @@ def text_models(rows: DataFrame, languages: list[str]) -> np.ndarray:
 
     declared = rows.where(F.col("declared").isin(languages)).select("text", "declared")
     found = declared.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.full(len(languages) * RUNS, 0.5)
-    total[found["cell"].to_numpy()] += found["n"].to_numpy()
+    total = np.zeros(len(languages) * RUNS)
+    total[found["cell"].to_numpy()] = found["n"].to_numpy()
     total = total.reshape(-1, RUNS)
+    corpus = total.sum(0) + 0.5
+    total += BORROWED * corpus / corpus.sum()
     return np.log(total / total.sum(1, keepdims=True))
 
 
 def _counts_by(scored: DataFrame, level: str, size: int) -> DataFrame:
     """How many rows of each value of ``level`` read as each language."""
-    tallies = [F.count(F.when(F.col("best") == i, 1)) for i in range(size)]
-    return scored.where(F.col(level).isNotNull()).groupBy(level).agg(F.array(*tallies).alias(f"{level}_n"))
+    counts = scored.where(F.col(level).isNotNull() & F.col("best").isNotNull()).groupBy(level, "best").count()
+    by_language = F.map_from_entries(F.collect_list(F.struct("best", "count")))
+    every = F.sequence(F.lit(0), F.lit(size - 1))
+    return counts.groupBy(level).agg(by_language.alias("_n")).select(
+        level, F.transform(every, lambda i: F.coalesce(F.col("_n")[i], F.lit(0))).alias(f"{level}_n"))
 
 
-def _likelihoods(scored: DataFrame, column: str, size: int) -> dict[str, np.ndarray]:
-    """For the most frequent values of ``column``, how likely each language's rows have them."""
-    most = _counts_by(scored, column, size).orderBy(
+def _likelihoods(scored: DataFrame, column: str, size: int, most: int) -> dict[str, np.ndarray]:
+    """For the ``most`` frequent values of ``column``, how likely each language's rows have them."""
+    top = _counts_by(scored, column, size).orderBy(
         F.desc(F.aggregate(f"{column}_n", F.lit(0).cast("long"), lambda a, b: a + b)), column
-    ).limit(500)
-    found = {r[0]: np.array(r[1], float) for r in most.collect()}
+    ).limit(most)
+    found = {r[0]: np.array(r[1], float) for r in top.collect()}
     total = sum(found.values(), np.zeros(size)) + 1
     return {value: np.log((n + 0.5) / (total + 0.5 * len(found))) for value, n in found.items()}
 
@@ -105,7 +113,7 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
 
     ``rows`` has ``EVIDENCE``: the text, the language its markup or source declares, the suffix of its
     address and its host, each of which may be null. Texts are learned from the declared languages
-    of all rows. How far a declaration or a suffix can be trusted, and which languages a host
+    of all rows, however few declare one. How far a declaration or a suffix can be trusted, and which languages a host
     serves, is counted from how the texts read: a host's shares lean on its domain's, and those on
     the corpus'. Returns ``keys``, ``language``, ``confidence`` (its posterior) and ``accepted``:
     the text has letters and the confidence is at least ``least``. A text without letters has a null
@@ -117,14 +125,16 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
     domain = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
     rows = rows.withColumn("domain", F.when(F.length(domain) > 0, domain))
     tags = rows.where("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared")
-    top = tags.limit(LANGUAGES).collect()
-    languages = [r.declared for r in top if r["count"] >= LEAST_SHARE * sum(x["count"] for x in top)]
+    declared = tags.collect()
+    languages = [r.declared for r in declared]
     size = len(languages)
     named = [f"key{i}" for i in range(len(keys))]
     kinds = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in named]
     if not size:
         return rows.select(*(F.col(n).alias(k) for n, k in zip(named, keys)), F.lit(None).cast("string").alias("language"),
                            F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+    share = np.array([r["count"] for r in declared], float)
+    share = np.log(share / share.sum())
     sent = rows.sparkSession.sparkContext.broadcast(text_models(rows, languages))
     carried = [*named, "declared", "suffix", "host", "domain"]
 
@@ -135,15 +145,15 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
             n = np.diff(ends)
             logs = np.column_stack([row_sums(m[group], ends) for m in models])
             logs *= (np.minimum(n, INDEPENDENT) / np.maximum(n, 1))[:, None]
-            best = pa.array(logs.argmax(1).astype(np.int32), mask=n == 0)
+            best = pa.array((logs + share).argmax(1).astype(np.int32), mask=n == 0)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(logs.ravel()), size).cast(pa.list_(pa.float64()))
             yield pa.record_batch([*batch.columns[: len(carried)], lists, best], [*carried, "logs", "best"])
 
     schema = ", ".join([*kinds, "declared string, suffix string, host string, domain string",
                         "logs array<double>, best int"])
     scored = materialize(rows.select(*carried, "text").mapInArrow(read, schema))
-    by_declared = _likelihoods(scored, "declared", size)
-    by_suffix = _likelihoods(scored, "suffix", size)
+    by_declared = _likelihoods(scored, "declared", size, size)
+    by_suffix = _likelihoods(scored, "suffix", size, 500)
     overall = np.ones(size)
     for r in scored.where("best is not null").groupBy("best").count().collect():
         overall[r.best] += r["count"]
