@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import (brown, decontaminate, exact_dedup, language, line_dedup, near_dedup, packing,
                             quality, substring_dedup, tokens)
+from rosterflow.llm.token_files import read_token_files, write_token_files
+from rosterflow.llm.whitening import whiten
+from rosterflow.sources.store import new_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +78,15 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus, at least nearly."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as files, and tell from these where each document lies."""
+    files = new_path(spark, "token_files")
+    write_token_files(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), files, end_id=0)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the four directions in which the embeddings vary most, scaled to variance one."""
+    return whiten(_table(spark, folder, "embeddings"), components=4)
