@@ -25,22 +25,29 @@ from rosterflow.llm.tokens import load_tokenizer, share_tokenizer
 
 #: Ids and documents after which a block is full; a longer document fills a block of its own.
 BLOCK_IDS, BLOCK_DOCS = 1 << 19, 1 << 16
-#: Pieces of text that a worker remembers; past that it starts afresh.
-REMEMBERED = 500_000
+#: New pieces of text after which a worker forgets those that it hasn't met since as many before.
+REMEMBERED = 400_000
 
 SCHEMA = ("shard int, block int, ids_before long, n_ids long, n_null_keys int, first_key long, last_key long, "
           "id_bytes int, ids binary, ends binary, keys binary")
 
-#: White space next to white space, and bytes that may belong to white space other than blank and line feed.
-_ODD_SPACE = re.compile(rb"[ \n][ \n]|[\x00-\x09\x0b-\x1f\x7f]|\xc2[\x80-\xa0]|\xe1\x9a|\xe2[\x80\x81]|\xe3\x80").search
+#: Control characters but line feed, which may count as white space, and how wider white space begins.
+_CONTROL = bytes([*range(10), *range(11, 32), 127])
+_WIDE_SPACE = re.compile(rb"\xc2[\x80-\xa0]|\xe1\x9a|\xe2[\x80\x81]|\xe3\x80").search
 #: Before a blank or line feed that follows a visible ASCII character.
 _SURE_CUT = re.compile(rb"(?<=[!-~])(?=[ \n])").split
-#: A word of letters up to U+00FF with the blank before it, then ASCII punctuation without apostrophes.
-_WORD = re.compile(rb"( ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)?([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: A line feed, a word of letters up to U+00FF with the blank before it, and ASCII punctuation but apostrophes.
+_WORD = re.compile(rb"(\n)?( ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)?([!-&(-/:-@\[-`{-~]*)").fullmatch
 #: Byte-level vocabularies write the bytes below that aren't visible characters as U+0100 and up, in order.
 _UNSEEN = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
+def _plain_spaces(text: bytes) -> bool:
+    """Whether all white space is single blanks and line feeds."""
+    return not (b"  " in text or b"\n\n" in text or b" \n" in text or b"\n " in text
+                or len(text.translate(None, _CONTROL)) < len(text) or (not text.isascii() and _WIDE_SPACE(text)))
+
+
 class TextEncoder(dict):
     """Texts to ids as the tokenizer gives them, as bytes of ``code`` numbers.
 
@@ -51,6 +58,7 @@ class TextEncoder(dict):
     def __init__(self, tokenizer, code: str):
         super().__init__()
         self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code
+        self.older: dict[bytes, bytes] = {}
         added = tokenizer.get_added_tokens_decoder().values()
         stated = json.loads(tokenizer.to_str())
         before, model = stated["pre_tokenizer"] or {}, stated["model"]
@@ -65,10 +73,10 @@ class TextEncoder(dict):
     def encode(self, text: bytes) -> bytes:
         if not self.in_pieces:
             return self._whole(text)
-        if _ODD_SPACE(text):
-            pieces = _SURE_CUT(text)
-        else:
+        if _plain_spaces(text):
             pieces = text.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")
+        else:
+            pieces = _SURE_CUT(text)
         return b"".join(map(self.__getitem__, pieces))
 
     def _whole(self, text: bytes) -> bytes:
@@ -76,17 +84,35 @@ class TextEncoder(dict):
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        if parts := _WORD(piece):
-            found = [t.id for part in parts.groups() if part for t in self.model.tokenize(part.decode("latin-1").translate(_UNSEEN))]
-            ids = array(self.code, found).tobytes()
-        else:
-            ids = self._whole(piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            parts = [part for part in match.groups() if part] if (match := _WORD(piece)) else []
+            if len(parts) > 1:
+                ids = b"".join([self[part] for part in parts])
+            elif parts:
+                found = self.model.tokenize(piece.decode("latin-1").translate(_UNSEEN))
+                ids = array(self.code, [token.id for token in found]).tobytes()
+            else:
+                ids = self._whole(piece)
         if len(piece) < 200:
             self[piece] = ids
         return ids
 
 
+_encoders: dict[str, TextEncoder] = {}
+
+
+def _encoder(name: str, end_id: int) -> TextEncoder:
+    """The worker's encoder for a shared tokenizer; what it remembers serves all tasks of the worker."""
+    tokenizer = load_tokenizer(name)
+    code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+    if name not in _encoders or _encoders[name].code != code:
+        _encoders[name] = TextEncoder(tokenizer, code)
+    return _encoders[name]
+
+
 def _block(shard: int, number: int, before: int, keys: list, ids: list[bytes], size: int) -> pa.RecordBatch:
     """One block of documents in ascending order of their keys, null keys first."""
     nulls = keys.count(None)
@@ -116,9 +142,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     name = share_tokenizer(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(name)
-        code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
-        encoder, end = TextEncoder(tokenizer, code), array(code, [end_id]).tobytes()
+        encoder = _encoder(name, end_id)
+        end = array(encoder.code, [end_id]).tobytes()
         shard = TaskContext.get().partitionId()
         keys, ids, held, number, before = [], [], 0, 0, 0
         for batch in row_slices(batches):
