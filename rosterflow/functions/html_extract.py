@@ -1,11 +1,7 @@
-"""Single-pass extraction of the live leaderboard and the cut-line block from one page.
+"""Extraction of the live leaderboard and the cut-line block from one page.
 
-This is the only per-row Python in the library. It runs inside Spark tasks (see
-``rosterflow.sources.pages.parse_pages``), one call per page, on the standard library's HTML
-tokenizer. Elements are nested the way a browser's tree builder nests them: void elements never
-open, an end tag closes every element opened after its match, block starts close an open ``p``,
-an ``a`` closes the one before it, a table cell or row closes the last one and is ignored outside a
-table, and an end tag with no open match is ignored. What a ``template`` holds isn't part of the page.
+It runs inside Spark tasks (see ``rosterflow.sources.pages.parse_pages``), one call per page, on the page's
+elements as ``html_tree`` nests them.
 
 What is extracted (all text is the concatenation of descendant text, entities decoded, untrimmed):
 
@@ -20,7 +16,7 @@ A page the extractors cannot use gets a reason instead of rows, so one bad page
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from rosterflow.functions.html_tree import Element, page_tree
 
 # Board fields in page order: element id -> output field.
 FIELD_IDS = ("col_text0", "col_text1", "col_text2", "col_text3", "col_text4", "col_text5")
@@ -33,36 +29,6 @@ FIELD_NAMES = (
     "perc_make_cut",
 )
 
-# HTML void elements: they never hold content and never go on the open-element stack.
-VOID_TAGS = frozenset(
-    "area base br col embed hr img input keygen link meta param source track wbr".split()
-)
-# Start tags that close an open paragraph first.
-CLOSES_P = frozenset(
-    (
-        "address article aside blockquote center details dialog dir div dl fieldset figcaption "
-        "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search "
-        "section summary table ul li dd dt listing plaintext xmp"
-    ).split()
-)
-# Elements an end tag of another kind may not close implicitly (the browser's "special" set).
-SPECIAL_TAGS = frozenset(
-    (
-        "address applet area article aside base basefont bgsound blockquote body br button "
-        "caption center col colgroup dd details dir div dl dt embed fieldset figcaption figure "
-        "footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe img "
-        "input keygen li link listing main marquee menu meta nav noembed noframes noscript "
-        "object ol p param plaintext pre script search section select source style summary "
-        "table tbody td template textarea tfoot th thead title tr track ul wbr xmp"
-    ).split()
-)
-# Scope boundaries for end tags of special elements.
-SCOPE_TAGS = frozenset("applet caption html table td th marquee object template".split())
-# Parts of a table, with the open parts of the same table that each of them closes.
-_CELLS, _SECTIONS = ("td", "th"), ("caption", "colgroup", "tbody", "tfoot", "thead")
-TABLE_PARTS = dict.fromkeys(_CELLS, _CELLS) | {"tr": ("tr", "caption", "colgroup")} | dict.fromkeys(_SECTIONS, _SECTIONS)
-TABLE_BOUNDS = frozenset(("table", "template"))
-
 # Rejection reasons, in the order they are reported.
 NULL_HTML = "null_html"
 NO_BOARD = "no_board"
@@ -73,216 +39,57 @@ NO_CUTLINE = "no_cutline"
 MISSING_CUT_FIELD = "missing_cut_field"
 
 
-def _class_tokens(attrs: dict) -> list[str]:
-    value = attrs.get("class")
-    return value.split() if value else []
-
-
-class _Row:
-    __slots__ = ("name", "fields")
-
-    def __init__(self, name):
-        self.name = name
-        self.fields = [None] * len(FIELD_IDS)
-
-
-class _CutCol:
-    __slots__ = ("value_div", "value", "percent")
-
-    def __init__(self):
-        self.value_div = False  # the first div.cut-value has been opened
-        self.value = None
-        self.percent = None
-
-
-class _PageExtractor(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.stack: list[list] = []  # [tag, closers]
-        self.collectors: list[list] = []  # open text buffers
-        self.templates = 0  # open templates
-        self.board_state = 0  # 0 not seen, 1 open, 2 closed
-        self.rows: list[_Row] = []
-        self.open_rows: list[_Row] = []
-        self.cut_state = 0
-        self.cols: list[_CutCol] = []
-        self.open_cols: list[_CutCol] = []
-        self.value_divs: list[_CutCol] = []  # columns whose first cut-value div is open
-
-    # -- tree building ---------------------------------------------------------------------
-    def _pop(self) -> None:
-        _, closers = self.stack.pop()
-        for fn in closers:
-            fn()
-
-    def _pop_through(self, index: int) -> None:
-        while len(self.stack) > index:
-            self._pop()
-
-    def _find_in_scope(self, tag: str, boundaries: frozenset) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[i][0]
-            if name == tag:
-                return i
-            if name in boundaries:
-                return -1
-        return -1
-
-    def handle_startendtag(self, tag, attrs):
-        # A trailing slash does not close a non-void element in HTML.
-        self.handle_starttag(tag, attrs)
-
-    def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
-            i = self._find_in_scope("p", SCOPE_TAGS | {"button"})
-            if i >= 0:
-                self._pop_through(i)
-        if tag == "li":
-            i = self._find_in_scope("li", SCOPE_TAGS | {"ul", "ol"})
-            if i >= 0:
-                self._pop_through(i)
-        elif tag in ("dd", "dt"):
-            for other in ("dd", "dt"):
-                i = self._find_in_scope(other, SCOPE_TAGS | {"dl"})
-                if i >= 0:
-                    self._pop_through(i)
-                    break
-        elif tag == "a":
-            i = self._find_in_scope("a", SPECIAL_TAGS)
-            if i >= 0:
-                self._pop_through(i)
-        elif tag in TABLE_PARTS:
-            if self._find_in_scope("table", frozenset(("template",))) < 0:
-                return
-            for other in TABLE_PARTS[tag]:
-                i = self._find_in_scope(other, TABLE_BOUNDS)
-                if i >= 0:
-                    self._pop_through(i)
-        if tag in VOID_TAGS:
-            return
-        attr = {}
-        for k, v in attrs:
-            if k not in attr:
-                attr[k] = "" if v is None else v
-        closers: list = []
-        if tag == "template":
-            self.templates += 1
-            closers.append(self._close_template)
-        elif not self.templates:
-            self._open_element(tag, attr, closers)
-        self.stack.append([tag, closers])
-
-    def _close_template(self) -> None:
-        self.templates -= 1
-
-    def handle_endtag(self, tag):
-        if tag in VOID_TAGS:
-            return
-        if tag in SPECIAL_TAGS:
-            i = self._find_in_scope(tag, TABLE_BOUNDS if tag == "table" or tag in TABLE_PARTS else SCOPE_TAGS)
-            if i >= 0:
-                self._pop_through(i)
-            return
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[i][0]
-            if name == tag:
-                self._pop_through(i)
-                return
-            if name in SPECIAL_TAGS:
-                return
-
-    def handle_data(self, data):
-        if self.templates:
-            return
-        for buf in self.collectors:
-            buf.append(data)
-
-    # -- selection -------------------------------------------------------------------------
-    def _collect(self, closers: list, done) -> None:
-        buf: list[str] = []
-        self.collectors.append(buf)
-
-        def close():
-            for i, other in enumerate(self.collectors):
-                if other is buf:
-                    del self.collectors[i]
-                    break
-            done("".join(buf))
-
-        closers.append(close)
-
-    def _open_element(self, tag: str, attr: dict, closers: list) -> None:
-        is_div = tag == "div"
-        classes = _class_tokens(attr) if is_div else ()
-        # Fields of rows already open (an element is never a field of itself).
-        if self.open_rows:
-            elem_id = attr.get("id")
-            if elem_id is not None and elem_id in FIELD_IDS:
-                k = FIELD_IDS.index(elem_id)
-                for row in self.open_rows:
-                    if row.fields[k] is None:
-                        row.fields[k] = ""  # claimed: later matches do not count
-
-                        def done(text, row=row, k=k):
-                            row.fields[k] = text
-
-                        self._collect(closers, done)
-        # Board container and its rows.
-        if is_div and self.board_state == 0 and "table" in classes:
-            self.board_state = 1
-
-            def close_board():
-                self.board_state = 2
-
-            closers.append(close_board)
-        elif self.board_state == 1 and is_div and "datarow" in classes:
-            row = _Row(attr.get("name"))
-            self.rows.append(row)
-            self.open_rows.append(row)
-            closers.append(lambda: self.open_rows.remove(row))
-        # Parts of cut columns already open.
-        if self.open_cols:
-            if is_div and "cut-value" in classes:
-                for col in self.open_cols:
-                    if not col.value_div:
-                        col.value_div = True
-                        self.value_divs.append(col)
-                        closers.append(lambda col=col: self.value_divs.remove(col))
-            elif tag == "span":
-                for col in self.value_divs:
-                    if col.value is None:
-                        col.value = ""
-
-                        def done_value(text, col=col):
-                            col.value = text
-
-                        self._collect(closers, done_value)
-                if "cut-percent" in _class_tokens(attr):
-                    for col in self.open_cols:
-                        if col.percent is None:
-                            col.percent = ""
-
-                            def done_percent(text, col=col):
-                                col.percent = text
-
-                            self._collect(closers, done_percent)
-        # Cut-line block and its columns.
-        if is_div and self.cut_state == 0 and "cut-sweat" in classes:
-            self.cut_state = 1
-
-            def close_cut():
-                self.cut_state = 2
-
-            closers.append(close_cut)
-        elif self.cut_state == 1 and is_div and "cut-col" in classes:
-            col = _CutCol()
-            self.cols.append(col)
-            self.open_cols.append(col)
-            closers.append(lambda: self.open_cols.remove(col))
-
-    def finish(self) -> None:
-        self.close()
-        self._pop_through(0)
+def _first(element: Element, tag: str, class_name: str | None = None) -> Element | None:
+    """The first ``tag`` inside ``element``, in document order, with that class if one is given."""
+    for node in element.inside():
+        if node.__class__ is Element and node.tag == tag and (class_name is None or class_name in node.classes()):
+            return node
+    return None
+
+
+def _all_divs(element: Element, class_name: str) -> list[Element]:
+    return [node for node in element.inside()
+            if node.__class__ is Element and node.tag == "div" and class_name in node.classes()]
+
+
+def _fields(row: Element) -> list[str | None]:
+    """The text of the first element inside ``row`` for each field id, None where there is none."""
+    found: dict[str, Element] = {}
+    for node in row.inside():
+        if node.__class__ is Element and "id" in node.attrs:
+            found.setdefault(node.attrs["id"], node)
+    return [found[field].text() if field in found else None for field in FIELD_IDS]
+
+
+def _board(page: Element) -> tuple[str | None, list[tuple] | None]:
+    board = _first(page, "div", "table")
+    if board is None:
+        return NO_BOARD, None
+    rows = _all_divs(board, "datarow")
+    names = [row.attrs.get("name") for row in rows]
+    if None in names:
+        return MISSING_NAME, None
+    if any(name.count(",") != 1 for name in names):
+        return BAD_NAME, None
+    fields = [_fields(row) for row in rows]
+    if any(None in texts for texts in fields):
+        return MISSING_FIELD, None
+    return None, [(name, *texts) for name, texts in zip(names, fields)]
+
+
+def _cuts(page: Element) -> tuple[str | None, list[tuple] | None]:
+    block = _first(page, "div", "cut-sweat")
+    if block is None:
+        return NO_CUTLINE, None
+    cuts = []
+    for column in _all_divs(block, "cut-col"):
+        holder = _first(column, "div", "cut-value")
+        value = None if holder is None else _first(holder, "span")
+        percent = _first(column, "span", "cut-percent")
+        if value is None or percent is None:
+            return MISSING_CUT_FIELD, None
+        cuts.append((value.text(), percent.text()))
+    return None, cuts
 
 
 def extract_page(html: str | None):
@@ -295,30 +102,8 @@ def extract_page(html: str | None):
     """
     if html is None:
         return NULL_HTML, None, NULL_HTML, None
-    parser = _PageExtractor()
-    parser.feed(html)
-    parser.finish()
-
-    if parser.board_state == 0:
-        board_reason, board = NO_BOARD, None
-    elif any(r.name is None for r in parser.rows):
-        board_reason, board = MISSING_NAME, None
-    elif any(r.name.count(",") != 1 for r in parser.rows):
-        board_reason, board = BAD_NAME, None
-    elif any(f is None for r in parser.rows for f in r.fields):
-        board_reason, board = MISSING_FIELD, None
-    else:
-        board_reason = None
-        board = [(r.name, *r.fields) for r in parser.rows]
-
-    if parser.cut_state == 0:
-        cut_reason, cuts = NO_CUTLINE, None
-    elif any(c.value is None or c.percent is None for c in parser.cols):
-        cut_reason, cuts = MISSING_CUT_FIELD, None
-    else:
-        cut_reason = None
-        cuts = [(c.value, c.percent) for c in parser.cols]
-    return board_reason, board, cut_reason, cuts
+    page = page_tree(html)
+    return *_board(page), *_cuts(page)
 
 
 BOARD_ROW_FIELDS = ("raw_name",) + FIELD_NAMES

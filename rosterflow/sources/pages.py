@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterflow.functions import html_extract
+from rosterflow.functions import html_extract, html_tree
 from rosterflow.operators.ordinals import group_row_numbers
 from rosterflow.session import broadcast_if_small, materialize
 
 # Workers need only the standard library and pyarrow to run the extractor.
+cloudpickle.register_pickle_by_value(html_tree)
 cloudpickle.register_pickle_by_value(html_extract)
 
 BOARD_ROW = T.StructType([T.StructField(f, T.StringType()) for f in html_extract.BOARD_ROW_FIELDS])
