@@ -16,7 +16,7 @@ from rosterflow.operators import contest_blocks, contests, keys, lineups, patch,
 from rosterflow.plans import refresh
 from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
-from rosterflow.sources import pages, store, tables
+from rosterflow.sources import pages, parsed_pages, store, tables
 from rosterflow.streaming import boards as board_stream
 
 
@@ -34,8 +34,11 @@ def _current_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
 
 
 def _refresh_inputs(spark: SparkSession, folder: str, parsed: DataFrame | None = None) -> refresh.RefreshInputs:
+    """What a refresh reads. Without ``parsed``, pages that an earlier refresh parsed aren't parsed again."""
+    if parsed is None:
+        parsed = parsed_pages.parsed_once(tables.page_snapshots(spark, folder), folder)
     return refresh.RefreshInputs(
-        _parsed(spark, folder) if parsed is None else parsed,
+        parsed,
         tables.name_aliases(spark, folder),
         tables.workbooks(spark, folder),
         tables.sheet_cells(spark, folder),

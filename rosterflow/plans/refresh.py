@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import patch as P
 from rosterflow.operators import roster as R
-from rosterflow.session import materialize
+from rosterflow.session import broadcast_if_small, materialize
 from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages
 
@@ -161,7 +161,7 @@ def stale_cells(inputs: RefreshInputs, layouts: DataFrame) -> DataFrame:
     )
     lineups = cellsrc.region_bounds(layouts, "lineups").distinct()
     cards = (golf["tab"] == lineups["tab"]) & cellsrc.in_region(F.col("row_no"), F.col("col_no"))
-    placed = golf.join(F.broadcast(lineups), cards, "left_anti").join(frames, "book_id")
+    placed = golf.join(broadcast_if_small(lineups), cards, "left_anti").join(frames, "book_id")
     region = (
         F.when(F.col("col_no").isin(*stat_cols) & (F.col("row_no") > F.col("last_row")), "live_stats")
         .when(

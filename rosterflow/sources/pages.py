@@ -62,7 +62,8 @@ def _spread_for_parsing(src: DataFrame) -> tuple[DataFrame, bool]:
     return src.repartition(cores * TASKS_PER_CORE, "snapshot_id"), True
 
 
-EVENT_IN_PATH = r"event[=_-]?([0-9]+)"
+#: The last event number in a path, so that a parent folder's name doesn't count.
+EVENT_IN_PATH = r".*event[=_-]?([0-9]+)"
 
 
 def read_page_files(spark, path: str, event_pattern: str = EVENT_IN_PATH) -> DataFrame:
@@ -203,30 +204,40 @@ def current_pages(parsed: DataFrame) -> DataFrame:
     return parsed.join(current_page_keys(parsed), ["event_id", "snapshot_id"], "left_semi")
 
 
+def _parsed_choice(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
+    """The parsed usable pages among the snapshots that ``keys`` (event_id, snapshot_id) name."""
+    wanted = broadcast_if_small(keys.select("event_id", "snapshot_id"))
+    return current_pages(distinct_pages(snapshots.join(wanted, ["event_id", "snapshot_id"], "left_semi")))
+
+
 def newest_usable_pages(snapshots: DataFrame) -> DataFrame:
     """The parsed row of each event's current page, parsing no more pages than needed.
 
-    Snapshots are numbered per event from the newest by their light columns. The first of each event
-    is parsed. Events whose page was rejected try the next two, then four, and so on, until every
+    Each event's newest snapshot is parsed first. Only events whose newest page was rejected have their
+    other snapshots numbered by their light columns. They try the next two, then four, and so on, until every
     event has a usable page or no pages left.
     """
-    light = snapshots.where(F.col("event_id").isNotNull()).select("event_id", "fetched_at", "snapshot_id").distinct()
+    light = snapshots.where(F.col("event_id").isNotNull()).select("event_id", "fetched_at", "snapshot_id")
+    newest = light.groupBy("event_id").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("newest"))
+    newest = materialize(newest.select("event_id", "newest.*"))
+    found = _parsed_choice(snapshots, newest)
+    events = materialize(newest.select("event_id").join(found.select("event_id"), "event_id", "left_anti"))
+    if events.isEmpty():
+        return found
+
+    older = light.distinct().join(broadcast_if_small(events), "event_id", "left_semi")
     at = F.col("fetched_at")  # taken apart, since going through seconds since 1970 would need a time zone
     seconds = (F.date_diff(at.cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour(at)) * 60 + F.minute(at)
     micros = seconds.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
-    newest = light.withColumn("_age", -micros)
-    newest = newest.withColumn("_id", -F.col("snapshot_id")).drop("fetched_at")
-    left = group_row_numbers(newest, ["event_id"], ["_age", "_id"], "nth").select("event_id", "snapshot_id", "nth")
-    left = materialize(left)
-    found, first, number = None, 0, 1
+    older = older.select("event_id", "snapshot_id", (-micros).alias("_age"), (-F.col("snapshot_id")).alias("_id"))
+    left = materialize(group_row_numbers(older, ["event_id"], ["_age", "_id"], "nth").select("event_id", "snapshot_id", "nth"))
+    first, number = 1, 2
     while True:
         tried = materialize(left.where(F.col("nth").between(first, first + number - 1)))
-        if found is not None and tried.isEmpty():
+        if tried.isEmpty():
             return found
-        wanted = broadcast_if_small(tried.select("event_id", "snapshot_id"))
-        parsed = distinct_pages(snapshots.join(wanted, ["event_id", "snapshot_id"], "left_semi"))
-        usable = current_pages(parsed)
-        found = usable if found is None else found.unionByName(usable)
+        usable = _parsed_choice(snapshots, tried)
+        found = found.unionByName(usable)
         left = left.join(usable.select("event_id"), "event_id", "left_anti")
         first, number = first + number, 2 * number
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +52,17 @@ def list_files(spark: SparkSession, path: str) -> list:
     return list(system.listStatus(where)) if system.exists(where) else []
 
 
-def newest_version(spark: SparkSession, name: str) -> str | None:
-    """Folder of the newest complete version of table ``name``."""
+def complete_versions(spark: SparkSession, name: str) -> Iterator[str]:
+    """Folders of the complete versions of table ``name``, newest first."""
     found = [s.getPath().toString() for s in list_files(spark, f"{output_root(spark)}/{name}") if s.isDirectory()]
     for path in sorted(found, reverse=True):
         if any(s.getPath().getName() == "_SUCCESS" for s in list_files(spark, path)):
-            return path
-    return None
+            yield path
+
+
+def newest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest complete version of table ``name``."""
+    return next(complete_versions(spark, name), None)
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame | None:
