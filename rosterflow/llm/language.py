@@ -117,7 +117,8 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
     serves, is counted from how the texts read: a host's shares lean on its domain's, and those on
     the corpus'. Returns ``keys``, ``language``, ``confidence`` (its posterior) and ``accepted``:
     the text has letters and the confidence is at least ``least``. A text without letters has a null
-    language. Where no row declares any language, none is accepted.
+    language. Where no row declares any language, there is none to tell: every text with letters is accepted
+    with a null language.
     """
     rows = rows.select(*(F.col(k).alias(f"key{i}") for i, k in enumerate(keys)), F.col("text").cast("string"),
                        primary_tag(F.col("declared")).alias("declared"), "suffix",
@@ -132,7 +133,7 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
     kinds = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in named]
     if not size:
         return rows.select(*(F.col(n).alias(k) for n, k in zip(named, keys)), F.lit(None).cast("string").alias("language"),
-                           F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+                           F.lit(0.0).alias("confidence"), F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("accepted"))
     share = np.array([r["count"] for r in declared], float)
     share = np.log(share / share.sum())
     sent = rows.sparkSession.sparkContext.broadcast(text_models(rows, languages))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.linking import components, confirmed_links, in_blocks, key_links, set_linker
+from rosterflow.llm.linking import components, confirmed_links, in_blocks, key_links, likely_among, set_linker
 from rosterflow.llm.textscan import Words, distinct_in_rows, list_column, mix, row_slices, row_sums, shingles
 from rosterflow.session import materialize, release
 
@@ -95,8 +95,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
         unique.select("rep", "content"), "content").where("id = rep")
     members = materialize(members.select("id", "component", "content", F.col("n_shingles").alias("size")).distinct())
     alone = members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
-    cells = in_blocks(members.join(alone, "component", "left_semi"))
-    texts = cells.join(rows, "id").select("cell", "id", "text")
+    grouped = members.join(alone, "component", "left_semi")
+    texts = in_blocks(grouped).join(likely_among(rows, grouped), "id").select("cell", "id", "text")
 
     def prepare(batch: pa.RecordBatch) -> list[np.ndarray]:
         values, offsets = _shingle_sets(batch.column(2), shingle)
