@@ -26,7 +26,7 @@ from rosterflow.llm.tokens import load_tokenizer, share_tokenizer
 #: Ids and documents after which a block is full; a longer document fills a block of its own.
 BLOCK_IDS, BLOCK_DOCS = 1 << 19, 1 << 16
 #: New pieces of text after which a worker forgets those that it hasn't met since as many before.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 SCHEMA = ("shard int, block int, ids_before long, n_ids long, n_null_keys int, first_key long, last_key long, "
           "id_bytes int, ids binary, ends binary, keys binary")
@@ -92,7 +92,12 @@ class TextEncoder(dict):
             if len(parts) > 1:
                 ids = b"".join([self[part] for part in parts])
             elif parts:
-                found = self.model.tokenize(piece.decode("latin-1").translate(_UNSEEN))
+                known = piece.decode("latin-1")
+                if piece.isascii():  # of the characters to write otherwise, only these two can occur
+                    known = known.replace(" ", chr(_UNSEEN[32])).replace("\n", chr(_UNSEEN[10]))
+                else:
+                    known = known.translate(_UNSEEN)
+                found = self.model.tokenize(known)
                 ids = array(self.code, [token.id for token in found]).tobytes()
             else:
                 ids = self._whole(piece)
