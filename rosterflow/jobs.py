@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import contest_blocks, contests, keys, lineups, patch, quality, regions, roster
+from rosterflow.operators import contest_blocks, contests, keys, lineups, patch, quality, regions, roster, shared_players
 from rosterflow.plans import refresh
 from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
 from rosterflow.sources import pages, parsed_pages, store, tables
 from rosterflow.streaming import boards as board_stream
+from rosterflow.streaming import silences
 
 
 def _parsed(spark: SparkSession, folder: str, reuse: bool = True) -> DataFrame:
@@ -487,6 +488,16 @@ def entrant_record(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lineup_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every contest entry, how many others hold the same lineup or one with one or two players swapped."""
+    return shared_players.lineup_near_copies(tables.lineup_slots(spark, folder))
+
+
+def player_stacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of players that at least 5 % of a contest's entries hold together, and how far from chance that is."""
+    return shared_players.player_stacks(tables.lineup_slots(spark, folder))
+
+
 def _with_live_line(spark: SparkSession, folder: str, slots: DataFrame) -> DataFrame:
     parsed = _current(spark, folder)
     board = roster.current_board(parsed, tables.name_aliases(spark, folder))
@@ -675,6 +686,11 @@ def live_board_stream(spark: SparkSession, folder: str) -> DataFrame:
     return roster.current_board(current, tables.name_aliases(spark, folder))
 
 
+def silent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """When a running tournament's live page stopped coming for more than 12 hours, from the stream of saved pages."""
+    return silences.watch_pages(spark, f"{folder.rstrip('/')}/page_snapshots.parquet", tables.tournaments(spark, folder))
+
+
 def live_refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental run: take the snapshots loaded since the last run into the current pages,
     then commit the refreshed cells as the current ``cells`` table."""

@@ -83,6 +83,20 @@ def _listing(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame(files, "path string, state string")
 
 
+def known_files(spark: SparkSession, source: str, table: str) -> tuple[DataFrame, int, bool]:
+    """The files of ``source`` now, the checkpoint to use, and whether it is new.
+
+    ``table`` keeps the files of the last run with their checkpoint. A stream reads each file once, so when
+    one of them has changed since, the source is streamed again under a new checkpoint.
+    """
+    files, seen = _listing(spark, source), store.current_table(spark, table)
+    if seen is None:
+        return files, 0, False
+    number = seen.agg(F.max("checkpoint").alias("n")).first().n or 0
+    changed = files.join(seen.select("path", F.col("state").alias("old")), "path").where("state != old")
+    return (files, number, False) if changed.isEmpty() else (files, number + 1, True)
+
+
 def run_page_stream(spark: SparkSession, source: str, name: str = "pages") -> str:
     """Process every snapshot not yet seen by this stream, then stop. Returns the root.
 
@@ -91,15 +105,12 @@ def run_page_stream(spark: SparkSession, source: str, name: str = "pages") -> st
     """
     root = state_root(spark, name, source)
     table = f"streams/{os.path.basename(root)}/files"
-    files, seen = _listing(spark, source), store.current_table(spark, table)
-    number, since = 0, None
-    if seen is not None:
-        last = seen.agg(F.max("checkpoint").alias("n"), F.max("since").alias("since")).first()
-        number, since = last.n or 0, last.since
-        changed = files.join(seen.select("path", F.col("state").alias("old")), "path").where("state != old")
-        if not changed.isEmpty():
-            number += 1
-            since = spark.read.parquet(f"{root}/loaded").agg(F.max("loaded_at").alias("m")).first().m
+    files, number, changed = known_files(spark, source, table)
+    seen, since = store.current_table(spark, table), None
+    if changed:
+        since = spark.read.parquet(f"{root}/loaded").agg(F.max("loaded_at").alias("m")).first().m
+    elif seen is not None:
+        since = seen.agg(F.max("since").alias("since")).first().since
     snapshots = snapshot_stream(spark, source)
     if since is not None:
         snapshots = snapshots.where(F.col("loaded_at") >= F.lit(since))

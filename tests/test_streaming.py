@@ -8,6 +8,7 @@ Each run is a fresh start of the stream from its checkpoint, as after a stop.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rosterflow import jobs
+from rosterflow.sources import store
 
 OTHER_TABLES = ["name_aliases", "workbooks", "sheet_cells", "sheet_tabs"]
 
@@ -95,3 +97,33 @@ def test_a_rewritten_file_and_an_old_file_are_both_read(spark, data_root):
     os.utime(late, (1_600_000_000, 1_600_000_000))
     whole = _folder_with(os.path.join(data_root, "sf0.01"), pages)
     assert _rows(jobs.live_board_stream(spark, root)) == _rows(jobs.current_board(spark, whole))
+
+
+def _silences(pages: list[dict], tournaments: list[dict], hours: int = 12) -> list[tuple]:
+    """The silences of every tournament, straight from all pages that have arrived."""
+    now, out = max(p["loaded_at"] for p in pages), []
+    for t in tournaments:
+        begin = dt.datetime.combine(t["start_date"], dt.time())
+        end = min(begin + dt.timedelta(days=t["rounds"]), now)
+        seen = {p["fetched_at"] for p in pages if p["event_id"] == t["event_id"] and p["html"] is not None}
+        moments = sorted({begin, end} | {at for at in seen if begin <= at <= end}) if begin < end else []
+        out += [(t["event_id"], a, b) for a, b in zip(moments, moments[1:]) if b - a > dt.timedelta(hours=hours)]
+    return sorted(out)
+
+
+def test_silent_events_while_pages_arrive(spark, folder):
+    root = _folder_with(folder, None)
+    os.symlink(os.path.join(folder, "tournaments.parquet"), os.path.join(root, "tournaments.parquet"))
+    tournaments = pq.read_table(os.path.join(folder, "tournaments.parquet")).to_pylist()
+    landed = []
+    for i, part in enumerate(_landings(folder)):
+        pq.write_table(part, os.path.join(root, "page_snapshots.parquet", f"part-{i}.parquet"))
+        landed += part.to_pylist()
+        want = _silences(landed, tournaments)
+        assert sorted(map(tuple, jobs.silent_events(spark, root).collect())) == want
+        assert sorted(map(tuple, store.current_table(spark, "silent_events").collect())) == want
+    assert want
+    # a file that is replaced by one with fewer pages is read anew
+    pq.write_table(_landings(folder)[0].slice(0, 1), os.path.join(root, "page_snapshots.parquet", "part-0.parquet"))
+    landed = [p for i, part in enumerate(_landings(folder)) for p in (part.slice(0, 1) if i == 0 else part).to_pylist()]
+    assert sorted(map(tuple, jobs.silent_events(spark, root).collect())) == _silences(landed, tournaments)
