@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import contest_blocks, contests, keys, lineups, patch, quality, regions, roster, shared_players
+from rosterflow.operators import (contest_blocks, contests, form, keys, lineups, patch, quality, regions, roster,
+                                  shared_players)
 from rosterflow.plans import refresh
 from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
@@ -649,6 +650,34 @@ def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_name_suggestions(unmatched, inputs.board)
 
 
+def roster_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct roster names that are a letter off a player of the current board, into a new cells table.
+
+    The names that stay unmatched are written next to it.
+    """
+    inputs = _current_inputs(spark, folder)
+    repair = form.RosterNameRepair(inputs.cells, materialize(inputs.standings), materialize(inputs.board))
+    store.write_new_table(repair.unmatched(), "roster_unmatched")
+    return store.write_new_table(repair.new_cells(), "cells")
+
+
+def player_season_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each golfer's record over all tournaments, to judge their form when choosing players for a lineup."""
+    board = roster.current_board(_current(spark, folder), tables.name_aliases(spark, folder))
+    return form.player_season_record(board, tables.tournaments(spark, folder))
+
+
+def cut_chance_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The live model's chances of making the cut against what happened, in bands of ten percentage points."""
+    return form.cut_chance_calibration(_parsed(spark, folder), tables.name_aliases(spark, folder))
+
+
+def workbook_event_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The tournament whose players fit each golf workbook's roster best, to link workbooks and catch wrong links."""
+    return form.workbook_event_match(tables.sheet_cells(spark, folder), tables.workbooks(spark, folder),
+                                     _parsed(spark, folder), tables.name_aliases(spark, folder))
+
+
 def alias_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each alias followed to the end of its chain, flagging chains longer than one step and cycles.
     """
