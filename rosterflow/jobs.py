@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import text
-from rosterflow.operators import (contest_blocks, contests, form, keys, lineups, patch, quality, regions, roster,
-                                  shared_players)
+from rosterflow.operators import (contest_blocks, contests, form, history, keys, lineups, patch, quality, regions,
+                                  roster, shared_players)
 from rosterflow.plans import refresh
 from rosterflow.session import materialize
 from rosterflow.sources import cells as cellsrc
@@ -351,6 +351,12 @@ def cell_write_apply(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_new_table(_block_writes(spark, folder), "cells")
 
 
+def cell_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text each cell has held, since when and through which queued write, to see what overwrote what."""
+    return history.cell_history(tables.sheet_cells(spark, folder), tables.cell_writes(spark, folder),
+                                tables.sheet_layouts(spark, folder))
+
+
 def write_players(spark: SparkSession, folder: str) -> DataFrame:
     """The cells table after applying the standings block writes from A2 down, without clearing
     first.
