@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.textscan import _LOWER, row_slices, row_sums, text_bytes
-from rosterflow.session import materialize
+from rosterflow.session import broadcast_limit, materialize
 
 #: Groups of three-byte runs that a language's text model tells apart.
 RUNS = 1 << 14
@@ -98,12 +98,9 @@ def _counts_by(scored: DataFrame, level: str, size: int) -> DataFrame:
         level, F.transform(every, lambda i: F.coalesce(F.col("_n")[i], F.lit(0))).alias(f"{level}_n"))
 
 
-def _likelihoods(scored: DataFrame, column: str, size: int, most: int) -> dict[str, np.ndarray]:
-    """For the ``most`` frequent values of ``column``, how likely each language's rows have them."""
-    top = _counts_by(scored, column, size).orderBy(
-        F.desc(F.aggregate(f"{column}_n", F.lit(0).cast("long"), lambda a, b: a + b)), column
-    ).limit(most)
-    found = {r[0]: np.array(r[1], float) for r in top.collect()}
+def _by_declared(scored: DataFrame, size: int) -> dict[str, np.ndarray]:
+    """For each declared language, how likely each language's rows declare it."""
+    found = {r[0]: np.array(r[1], float) for r in _counts_by(scored, "declared", size).collect()}
     total = sum(found.values(), np.zeros(size)) + 1
     return {value: np.log((n + 0.5) / (total + 0.5 * len(found))) for value, n in found.items()}
 
@@ -153,14 +150,20 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
     schema = ", ".join([*kinds, "declared string, suffix string, host string, domain string",
                         "logs array<double>, best int"])
     scored = materialize(rows.select(*carried, "text").mapInArrow(read, schema))
-    by_declared = _likelihoods(scored, "declared", size, size)
-    by_suffix = _likelihoods(scored, "suffix", size, 500)
+    by_declared = _by_declared(scored, size)
+    suffixes = materialize(_counts_by(scored, "suffix", size))
+    different = suffixes.count()
+    with_suffix = np.ones(size) + 0.5 * different
+    for r in suffixes.select(F.posexplode("suffix_n").alias("best", "n")).groupBy("best").agg(F.sum("n").alias("n")).collect():
+        with_suffix[r.best] += r.n
+    if 8 * size * different <= broadcast_limit(rows.sparkSession):
+        suffixes = F.broadcast(suffixes)
     overall = np.ones(size)
     for r in scored.where("best is not null").groupBy("best").count().collect():
         overall[r.best] += r["count"]
     overall /= overall.sum()
     with_priors = scored.join(_counts_by(scored, "host", size), "host", "left").join(
-        _counts_by(scored, "domain", size), "domain", "left")
+        _counts_by(scored, "domain", size), "domain", "left").join(suffixes, "suffix", "left")
 
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(languages)
@@ -176,9 +179,11 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
                 counts = np.maximum(counts - own, 0)
                 prior = (counts + PRIOR_WEIGHT * prior) / (counts.sum(1, keepdims=True) + PRIOR_WEIGHT)
             logs = logs + np.log(prior)
-            for column, table in (("declared", by_declared), ("suffix", by_suffix)):
-                flat = np.zeros(size)
-                logs += np.array([table.get(x, flat) for x in batch[column].to_pylist()]).reshape(-1, size)
+            flat = np.zeros(size)
+            logs += np.array([by_declared.get(x, flat) for x in batch["declared"].to_pylist()]).reshape(-1, size)
+            known = batch["suffix_n"].is_valid().to_numpy(False)
+            counts = np.array(batch["suffix_n"].drop_null().to_pylist(), float).reshape(-1, size)
+            logs[known] += np.log((counts + 0.5) / with_suffix)
             weight = np.exp(logs - logs.max(1, keepdims=True))
             sure = weight.max(1) / weight.sum(1)
             chosen = pa.array(logs.argmax(1), mask=~some)
@@ -189,5 +194,5 @@ def identify(rows: DataFrame, keys: list[str], least: float = 0.5) -> DataFrame:
             )
 
     schema = ", ".join([*kinds, "language string, confidence double, accepted boolean"])
-    found = with_priors.select(*named, "declared", "suffix", "logs", "best", "host_n", "domain_n").mapInArrow(fuse, schema)
+    found = with_priors.select(*named, "declared", "suffix_n", "logs", "best", "host_n", "domain_n").mapInArrow(fuse, schema)
     return found.withColumnsRenamed(dict(zip(named, keys)))
