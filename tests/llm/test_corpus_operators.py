@@ -259,6 +259,23 @@ def test_lines_with_typos_in_most_words_link():
     assert linked(0, np.array([1])).all()
 
 
+def test_linked_lines_do_not_depend_on_how_many_a_task_compares(spark, monkeypatch):
+    # made-up words; two lines near each other that share no word, and one that holds both
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(9))
+    lines = []
+    for _ in range(30):
+        words = [word() for _ in range(10)]
+        a, b = ([x[:4] + "z" + x[5:] if i % 2 == odd else x for i, x in enumerate(words)] for odd in (0, 1))
+        lines += [" ".join(a), " ".join(b), " ".join(a + b)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    found = []
+    for work in (line_dedup.LINE_WORK, line_dedup.BLOCK):
+        monkeypatch.setattr(line_dedup, "LINE_WORK", work)
+        found.append(line_dedup.repeated_lines(docs).first().removed)
+    assert found[0] == found[1]
+
+
 def test_row_sums_with_empty_rows_anywhere():
     values, offsets = np.array([1, 2, 3, 4]), np.array([0, 0, 2, 2, 4, 4, 4])
     assert textscan.row_sums(values, offsets).tolist() == [0, 3, 0, 7, 0, 0]
