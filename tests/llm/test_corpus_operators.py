@@ -276,6 +276,13 @@ def test_linked_lines_do_not_depend_on_how_many_a_task_compares(spark, monkeypat
     assert found[0] == found[1]
 
 
+def test_edit_distances_taken_together():
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abcé😀 ") for _ in range(n)) for n in (1, 7, 8, 9, 64, 70, 300)]
+    for text in texts:
+        assert line_dedup.edit_distances(text, texts).tolist() == [line_dedup.edit_distance(text, x) for x in texts]
+
+
 def test_row_sums_with_empty_rows_anywhere():
     values, offsets = np.array([1, 2, 3, 4]), np.array([0, 0, 2, 2, 4, 4, 4])
     assert textscan.row_sums(values, offsets).tolist() == [0, 3, 0, 7, 0, 0]
