@@ -158,7 +158,7 @@ def _segment_candidates(probes: DataFrame, board: DataFrame) -> DataFrame:
         "event_id", "norm", "blen", "seg",
         F.substring("norm", F.col("pos") + 1, F.col("plen")).alias("piece"),
     )
-    return looks.join(parts, ["event_id", "blen", "seg", "piece"]).select(
+    return looks.hint("merge").join(parts, ["event_id", "blen", "seg", "piece"]).select(
         "event_id", "norm", "suggestion", "snorm"
     )
 
@@ -175,14 +175,16 @@ def _short_candidates(probes: DataFrame, board: DataFrame) -> DataFrame:
     near = probes.where(F.length("norm") <= SEGMENTS - 1 + k).select(
         "event_id", "norm", F.explode(deletion_neighbourhood(F.col("norm"))).alias("variant")
     )
-    return near.join(short, ["event_id", "variant"]).select("event_id", "norm", "suggestion", "snorm")
+    return near.hint("merge").join(short, ["event_id", "variant"]).select("event_id", "norm", "suggestion", "snorm")
 
 
 def name_suggestions(probes: DataFrame, board: DataFrame) -> DataFrame:
     """Closest board keys (distance at most 3, ties kept) for each distinct (event_id, norm).
 
     probes: (event_id, norm); board: (event_id, suggestion, snorm). Exact: every pair within
-    distance 3 is a candidate of one of the two joins, and the distance is then computed.
+    distance 3 is a candidate of one of the two joins, and the distance is then computed. Both
+    joins sort and merge: each key gives up to some hundred rows, so a side that the planner takes
+    for small may be far too large to broadcast.
     """
     cand = _segment_candidates(probes, board).unionByName(_short_candidates(probes, board)).distinct()
     scored = cand.withColumn(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from rosterflow.operators import quality
 from rosterflow.operators.quality import name_suggestions
 
 import brute_force as bf
@@ -56,3 +57,11 @@ def test_suggestions_equal_brute_force(spark):
             want += [(event, norm, k, d) for d, k in scored if d == best]
     assert got == sorted(want)
     assert len(want) > 50
+
+
+def test_candidates_are_never_broadcast(spark):
+    keys = spark.range(9).selectExpr("id AS event_id", "repeat('AB', int(id)) AS suggestion", "repeat('AB', int(id)) AS snorm")
+    probes = keys.selectExpr("event_id", "snorm AS norm")
+    for candidates in (quality._segment_candidates, quality._short_candidates):
+        plan = candidates(probes, keys)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
