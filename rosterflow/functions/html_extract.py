@@ -110,8 +110,18 @@ BOARD_ROW_FIELDS = ("raw_name",) + FIELD_NAMES
 CUT_ROW_FIELDS = ("cut_value", "cut_percent")
 
 
+#: Pages of a batch that are held as text and as parsed rows at the same time.
+PAGES_AT_ONCE = 20
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
 def parse_arrow_batches(batches):
-    """``mapInArrow`` body: pages in, one parsed row per page out.
+    """``mapInArrow`` body: pages in, one parsed row per page out, a few pages at a time.
 
     Input columns: snapshot_id, event_id, fetched_at, html. Output: the first three unchanged plus
     board_reason, board (list of row structs), cut_reason and cuts (list of cut structs). Copies
@@ -123,7 +133,7 @@ def parse_arrow_batches(batches):
     board_type = pa.list_(pa.struct([(f, pa.string()) for f in BOARD_ROW_FIELDS]))
     cut_type = pa.list_(pa.struct([(f, pa.string()) for f in CUT_ROW_FIELDS]))
     seen = set()
-    for batch in batches:
+    for batch in _slices(batches):
         ids = batch.column("snapshot_id").to_pylist()
         keep = []
         for i, sid in enumerate(ids):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rosterflow.functions import html_extract
 from rosterflow.sources import pages
 
 
@@ -43,3 +45,12 @@ def test_pages_are_spread_only_when_stored_in_too_few_splits(spark):
     assert spread_few and few.rdd.getNumPartitions() >= cores
     many, spread_many = _spread_for_parsing(df.repartition(cores * 2))
     assert not spread_many and many.rdd.getNumPartitions() == cores * 2
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    ids = [*range(100), 3, 50]
+    batch = pa.record_batch([pa.array(x) for x in (ids, ids, ids, ["<p>"] * len(ids))],
+                            ["snapshot_id", "event_id", "fetched_at", "html"])
+    parsed = list(html_extract.parse_arrow_batches([batch]))
+    assert [i for b in parsed for i in b.column("snapshot_id").to_pylist()] == [*range(100)]
+    assert max(b.num_rows for b in parsed) == html_extract.PAGES_AT_ONCE
