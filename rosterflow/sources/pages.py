@@ -39,16 +39,18 @@ def parsed_schema(fetched_at_type: T.DataType) -> T.StructType:
 
 
 TASKS_PER_CORE = 4
+#: The most pages that a task parses, about.
+PAGES_PER_TASK = 500
 
 
 def _spread_for_parsing(src: DataFrame) -> tuple[DataFrame, bool]:
-    """Give the CPU-bound parse enough tasks to keep every core busy.
+    """Give the CPU-bound parse enough tasks to keep every core busy, each with a bounded number of pages.
 
-    A large page table is read in many splits and parsed where it lies, with no shuffle of raw
-    html. A table stored in fewer splits than the session has cores (one big row group, a few
-    files) would parse on a few tasks while the rest idle, so only then are the pages spread by
-    snapshot_id over several tasks per core, which also puts all copies of a snapshot in one
-    partition. Returns the pages and whether they were spread.
+    Pages stored in as many splits as the session has cores, and few in each, are parsed where they
+    lie, with no shuffle of raw html. Html compresses so well, though, that a split can hold tens of
+    thousands of pages, and a small table may be stored in one. Then the pages are spread by
+    snapshot_id, which also puts all copies of a snapshot in one partition. Returns the pages and
+    whether they were spread.
     """
     spark = src.sparkSession
     try:
@@ -56,10 +58,11 @@ def _spread_for_parsing(src: DataFrame) -> tuple[DataFrame, bool]:
         splits = src.rdd.getNumPartitions()
     except Exception:  # sessions without a local SparkContext (Spark Connect)
         return src, False
-    if splits >= cores:
+    tasks = cores * TASKS_PER_CORE  # several per core even out pages of uneven size
+    held = src.groupBy(F.spark_partition_id()).count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
+    if splits >= cores and (held["most"] or 0) <= PAGES_PER_TASK:
         return src, False
-    # Several tasks per core even out pages of uneven size.
-    return src.repartition(cores * TASKS_PER_CORE, "snapshot_id"), True
+    return src.repartition(max(tasks, -(-(held["all"] or 0) // PAGES_PER_TASK)), "snapshot_id"), True
 
 
 #: The last event number in a path, so that a parent folder's name doesn't count.

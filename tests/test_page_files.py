@@ -47,6 +47,14 @@ def test_pages_are_spread_only_when_stored_in_too_few_splits(spark):
     assert not spread_many and many.rdd.getNumPartitions() == cores * 2
 
 
+def test_no_parse_task_gets_very_many_pages(spark, monkeypatch):
+    monkeypatch.setattr(pages, "PAGES_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    ids = spark.range(0, 1000, 1, cores * 2).selectExpr("id AS snapshot_id", "1L AS event_id", "'<p>' AS html")
+    dealt, spread = pages._spread_for_parsing(ids)
+    assert spread and dealt.rdd.getNumPartitions() == 100
+
+
 def test_pages_are_parsed_a_few_at_a_time():
     ids = [*range(100), 3, 50]
     batch = pa.record_batch([pa.array(x) for x in (ids, ids, ids, ["<p>"] * len(ids))],
