@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.ordinals import group_lag, group_row_numbers
+from rosterflow.operators.ordinals import in_pieces, range_pieces
 from rosterflow.operators.patch import CELL_KEY, accepted_blocks, block_elements
 from rosterflow.session import broadcast_if_small, materialize
 
@@ -28,13 +28,13 @@ def cell_history(cells: DataFrame, blocks: DataFrame, layouts: DataFrame) -> Dat
     none = [F.lit(None).cast(written.schema[c].dataType).alias(c) for c in ("write_id", "valid_from")]
     stored = cells.select(*CELL_KEY, *none, "value")
     steps = stored.join(touched, CELL_KEY, "left_semi").unionByName(written)
-    steps = group_lag(steps, CELL_KEY, ORDER, "value", "before")  # nothing stored and deleted are both null
-    changes = steps.where(~F.col("value").eqNullSafe(F.col("before"))).drop("before")
-    versions = materialize(group_row_numbers(changes, CELL_KEY, ORDER, "nth"))
-    following = versions.select(*CELL_KEY, (F.col("nth") - 1).alias("nth"), F.col("valid_from").alias("valid_to"))
+    steps = in_pieces(range_pieces(steps, CELL_KEY, ORDER), CELL_KEY, ORDER, "value", "before")
+    # nothing stored and deleted are both null
+    changes = materialize(steps.where(~F.col("value").eqNullSafe(F.col("before"))).drop("before"))
+    versions = in_pieces(changes, CELL_KEY, ORDER, "valid_from", "valid_to", following=True)
     untouched = stored.join(touched, CELL_KEY, "left_anti").withColumn("valid_to", F.col("valid_from"))
     names = [*CELL_KEY, "write_id", "valid_from", "valid_to", "value"]
-    return versions.join(following, [*CELL_KEY, "nth"], "left").select(names).unionByName(untouched.select(names))
+    return versions.select(names).unionByName(untouched.select(names))
 
 
 CELL_HISTORY_SQL = """

@@ -61,24 +61,34 @@ def group_row_numbers(df: DataFrame, keys: list[str], order: list[str], out: str
     )
 
 
-def group_lag(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the same group by ``order``, NULL for the first.
+def in_pieces(pieces: DataFrame, keys: list[str], order: list[str], value: str, out: str, following: bool = False) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or ``following``) row of the same group by ``order``.
 
-    The same as ``lag(value)`` over a window partitioned by ``keys``, without a whole group in one
-    task: the first row of each piece takes the last value of the group's previous piece.
+    ``pieces`` comes from ``range_pieces`` for these keys and this order; some of its rows may have been left
+    out since. The first row of each piece takes the last value of the group's previous piece, and
+    the other way round. Only the first and the last group of a piece can go on in another, so little but
+    these values is sent around for that. The piece numbers stay.
     """
-    pieces = range_pieces(df, keys, order)
+    shift, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     local = Window.partitionBy(PIECE, *keys).orderBy(*order)
-    lagged = pieces.withColumn(out, F.lag(value).over(local)).withColumn(
-        "_first", F.row_number().over(local) == 1
-    )
-    tails = pieces.groupBy(PIECE, *keys).agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_tail")
+    shifted = pieces.withColumn(out, shift(value).over(local)).withColumn(
+        "_edge", shift(F.lit(1)).over(local).isNull()
     )
+    group = F.struct(*keys)
+    ends = pieces.groupBy(PIECE).agg(F.min(group).alias("_low"), F.max(group).alias("_high"))
+    outer = pieces.join(F.broadcast(ends), PIECE).where(group.eqNullSafe(F.col("_low")) | group.eqNullSafe(F.col("_high")))
+    edges = outer.groupBy(PIECE, *keys).agg(edge(F.col(value), F.struct(*order)).alias("_value"))
     by_piece = Window.partitionBy(*keys).orderBy(PIECE)
-    carries = tails.select(PIECE, *keys, F.lag("_tail").over(by_piece).alias("_carry"))
-    joined = _join_pieces(lagged, carries, keys)
-    return joined.select(
-        *df.columns,
-        F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)).alias(out),
+    carries = edges.select(*(F.col(c).alias(f"_r_{c}") for c in [PIECE, *keys]), shift("_value").over(by_piece).alias("_carry"))
+    same = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in [PIECE, *keys]]
+    return shifted.join(F.broadcast(carries), same, "left").select(
+        *pieces.columns, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col(out)).alias(out)
     )
+
+
+def group_lag(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same group by ``order``, NULL for the first.
+
+    The same as ``lag(value)`` over a window partitioned by ``keys``, without a whole group in one task.
+    """
+    return in_pieces(range_pieces(df, keys, order), keys, order, value, out).drop(PIECE)

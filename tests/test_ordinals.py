@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import types as T
 
-from rosterflow.operators.ordinals import group_lag, group_row_numbers
+from rosterflow.operators.ordinals import group_lag, group_row_numbers, in_pieces, range_pieces
 
 SCHEMA = T.StructType(
     [
@@ -50,3 +50,14 @@ def test_group_lag_matches_previous_value(spark):
         for i, (t, _) in enumerate(items):
             want[(g, t)] = items[i - 1][1] if i else None
     assert got == want
+
+
+def test_following_value_among_the_rows_left_of_pieces(spark):
+    rows = _rows()
+    pieces = range_pieces(spark.createDataFrame(rows, SCHEMA), ["g"], ["t"]).where("t % 3 != 1")
+    got = {(r.g, r.t): r.next for r in in_pieces(pieces, ["g"], ["t"], "v", "next", following=True).collect()}
+    want = {}
+    for g, items in _by_group(row for row in rows if row[1] % 3 != 1).items():
+        for (t, _), following in zip(items, [*items[1:], (None, None)]):
+            want[(g, t)] = following[1]
+    assert got == want
