@@ -115,6 +115,20 @@ def test_remove_repeats(docs, texts, monkeypatch, common, in_one_task):
         assert bytes(r.kept) == bytes(b for b, g in zip(text, gone) if not g)
 
 
+def test_windows_of_common_hashes_move_only_their_texts(docs, monkeypatch):
+    moved = []
+
+    def picked(rows, ids):
+        found = linking.likely_among(rows, ids)
+        moved.append((found.count(), rows.count()))
+        return found
+
+    monkeypatch.setattr(substring_dedup, "likely_among", picked, raising=False)
+    monkeypatch.setattr(substring_dedup, "SORTED", 1)
+    substring_dedup.remove_repeats(docs).collect()
+    assert len(moved) == 1 and 0 < moved[0][0] < moved[0][1]
+
+
 def test_blind_trie_sorts():
     rng = random.Random(1)
     strings = [bytes(rng.choices(b"ab", k=9)) for _ in range(300)]
