@@ -297,6 +297,23 @@ def test_edit_distances_taken_together():
         assert line_dedup.edit_distances(text, texts).tolist() == [line_dedup.edit_distance(text, x) for x in texts]
 
 
+def test_lines_with_few_words_changed_need_no_edit_distance(monkeypatch):
+    rng = random.Random(8)
+    for _ in range(2000):
+        a, b = ([rng.choice(["a", "bc", "def", "dxf", ""]) for _ in range(rng.randint(1, 9))] for _ in range(2))
+        distance = line_dedup.edit_distance(" ".join(a), " ".join(b))
+        assert not line_dedup.few_edits(a, b, distance - 1)
+    words = [f"word{i}" for i in range(30)]
+    lines = [words, words[:9] + ["other"] + words[10:], words[:4] + words[5:], words[:20] + ["new"] + words[20:]]
+    for one in lines:
+        for other in lines:
+            assert line_dedup.few_edits(one, other, 20)
+    monkeypatch.setattr(line_dedup, "edit_distance", None)
+    texts = [" ".join(line) for line in lines[:2]]
+    linked = line_dedup._edit_linker(80)([(text, line_dedup._run_counts(text)) for text in texts])
+    assert linked(0, np.array([1])).tolist() == [True]
+
+
 def test_row_sums_with_empty_rows_anywhere():
     values, offsets = np.array([1, 2, 3, 4]), np.array([0, 0, 2, 2, 4, 4, 4])
     assert textscan.row_sums(values, offsets).tolist() == [0, 3, 0, 7, 0, 0]
