@@ -290,6 +290,30 @@ def test_linked_lines_do_not_depend_on_how_many_a_task_compares(spark, monkeypat
     assert found[0] == found[1]
 
 
+def test_lines_that_share_many_keys_meet_once(spark, monkeypatch):
+    # three lines are more than a task compares; two of them share eight keys, and two one key
+    monkeypatch.setattr(line_dedup, "LINE_WORK", line_dedup.BLOCK * 2 // 5)
+    keys = {1: range(16), 2: [*range(8), *range(20, 28)], 3: [*range(30, 45), 27]}
+    rows = [(i, np.array(own, np.int64).tobytes()) for i, own in keys.items()]
+    cells = {}
+    for row in line_dedup._cells(spark.createDataFrame(rows, "id long, keys binary")).collect():
+        cells.setdefault(row.cell, []).append(row.id)
+    assert sorted(map(sorted, cells.values())) == [[1, 2], [2, 3]]
+
+
+def test_distances_of_many_pairs_side_by_side():
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choice("abé😀 ") for _ in range(n))
+    pairs = []
+    for n in [0, 1, 5, 30, 150] * 60:
+        a = text(rng.randint(0, n))
+        at = rng.randint(0, len(a))
+        pairs += [(a, a[:at] + text(rng.randint(0, 9)) + a[at + rng.randint(0, 9) :]), (a, text(n))]
+    most = np.array([rng.randint(0, 30) for _ in pairs])
+    near = [line_dedup.edit_distance(a, b) <= k for (a, b), k in zip(pairs, most.tolist())]
+    assert line_dedup.within(pairs, most).tolist() == near
+
+
 def test_edit_distances_taken_together():
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcé😀 ") for _ in range(n)) for n in (1, 7, 8, 9, 64, 70, 300)]
