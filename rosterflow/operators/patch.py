live_refresh: shuffle only the stored cells that a large patch can touch

Symptom: Once the written cells are too many to broadcast, live_refresh shuffles and sorts the whole stored cells table; its shuffle grew from 6 to 153 MB for 12 times the pages and 10 times the cells.
Evidence: In the event log, the stored cells take 56 of the 153 MB, although the refresh writes to six columns of one tab, which hold 8 % of the cells.
Fix: merge_patch first lists the columns of each tab that the patch writes to, a small table. Cells in other columns are kept as they are; only the rest goes into the sort-merge join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1187 s, shuffle 1.35 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 285 -> 102 MB; at 6 GB of input CPU 8206 -> 4882 s, shuffle 9.99 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1627 -> 986 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.67 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -5,7 +5,8 @@ text replaces it; cells outside a block are untouched. A patch is a DataFrame of
 ``(book_id, tab, row_no, col_no, value, ord)`` where ``ord`` is an orderable column (later wins).
 ``merge_patch`` picks each written cell's latest value from the patch alone (a map-side-combined
 aggregation, so many writes to one cell never meet in one task), then replaces those cells in the
-stored table with an anti-join that needs no shuffle of the stored cells when the patch is small.
+stored table with an anti-join that shuffles no stored cells when the patch is small, and otherwise
+only those in columns that it writes to.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.session import broadcast_if_small, materialize
+from rosterflow.session import is_small, materialize
 from rosterflow.sources.cells import in_region
 
 CELL_KEY = ["book_id", "tab", "row_no", "col_no"]
@@ -44,17 +45,30 @@ def merge_patch(cells: DataFrame, patch: DataFrame) -> DataFrame:
     """The cells table after applying ``patch`` (later ``ord`` wins per cell).
 
     The winners are computed from the patch alone and stored once. Stored cells the patch
-    touches are dropped with an anti-join on the cell key, and the non-empty winners are added.
-    When the stored winners measure under the broadcast threshold they are broadcast and the
-    stored cells are never shuffled; a larger patch falls back to a sort-merge join. Untouched
-    cells stay byte for byte.
+    touches are dropped, and the non-empty winners are added. Untouched cells stay byte for byte.
     """
     winners = materialize(patch_winners(patch))
-    touched = broadcast_if_small(winners.select(*CELL_KEY))
-    kept = cells.select(*CELL_COLUMNS).join(touched, CELL_KEY, "left_anti")
+    kept = _cells_without(cells.select(*CELL_COLUMNS), winners.select(*CELL_KEY))
     return kept.unionByName(winners.where(F.col("value") != ""))
 
 
+def _cells_without(cells: DataFrame, touched: DataFrame) -> DataFrame:
+    """``cells`` without those whose key is in ``touched``, a stored table.
+
+    When ``touched`` measures under the broadcast threshold it is broadcast. A larger one needs a
+    sort-merge join, but it only writes to some columns of some tabs, so cells in all other columns
+    are kept without being shuffled.
+    """
+    if is_small(touched):
+        return cells.join(F.broadcast(touched), CELL_KEY, "left_anti")
+    columns = materialize(touched.select("tab", "col_no").distinct())
+    if not is_small(columns):
+        return cells.join(touched, CELL_KEY, "left_anti")
+    elsewhere = cells.join(F.broadcast(columns), ["tab", "col_no"], "left_anti")
+    near = cells.join(F.broadcast(columns), ["tab", "col_no"], "left_semi")
+    return elsewhere.unionByName(near.join(touched, CELL_KEY, "left_anti")).select(*cells.columns)
+
+
 def column_cells(rows: DataFrame, first_col: Column | int, start_row: Column | int) -> DataFrame:
     """Cells of any values written to adjacent columns from a start row down.
 

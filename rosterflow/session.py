@@ -128,16 +128,16 @@ def broadcast_limit(spark: SparkSession) -> int:
         return -1
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint when its measured size is under the broadcast threshold.
+def is_small(df: DataFrame) -> bool:
+    """Whether the measured size of ``df`` is under the broadcast threshold.
 
     Meant for stored (checkpointed) results, whose size the planner cannot see: one aggregate
     over the stored rows measures their bytes (string lengths plus eight bytes per other column
-    and row overhead). Above the threshold the planner keeps its shuffle join.
+    and row overhead).
     """
     limit = broadcast_limit(df.sparkSession)
     if limit <= 0:
-        return df
+        return False
     per_col = [
         F.coalesce(F.length(F.col(f.name)).cast("long"), F.lit(0))
         if isinstance(f.dataType, T.StringType)
@@ -148,4 +148,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     for c in per_col:
         size_expr = size_expr + c
     size = df.agg(F.sum(size_expr).alias("bytes")).first()["bytes"] or 0
-    return F.broadcast(df) if size <= limit else df
+    return size <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if it ``is_small``; otherwise the planner keeps its shuffle join."""
+    return F.broadcast(df) if is_small(df) else df
