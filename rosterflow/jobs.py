live_refresh: store the current pages once, apart from the older ones

Symptom: live_refresh looks up each event's current page in three branches of its plan. With many saved pages, each lookup is a sort-merge join, and one of them shuffles the leaderboards of all pages.
Evidence: In the event log of 5,200 pages from 250 events, 33 of the 101 MB shuffled are leaderboards, most of them of older pages that the join then drops.
Fix: The keys of the current pages, one row for each event, are measured and broadcast if small. The current pages are then stored once, and the board, the cut lines and the workbook checks read only these. The report of rejected pages still reads all pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1187 s, shuffle 1.35 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 285 -> 102 MB; at 6 GB of input CPU 8206 -> 4882 s, shuffle 9.99 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1627 -> 986 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.67 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -37,14 +37,17 @@ def _current_inputs(spark: SparkSession, folder: str) -> refresh.RefreshInputs:
 
 def _refresh_inputs(spark: SparkSession, folder: str, parsed: DataFrame | None = None) -> refresh.RefreshInputs:
     """What a refresh reads. Without ``parsed``, pages that an earlier refresh parsed aren't parsed again."""
+    current = None
     if parsed is None:
         parsed = parsed_pages.parsed_once(tables.page_snapshots(spark, folder), folder)
+        current = pages.current_pages(parsed, stored=True)
     return refresh.RefreshInputs(
         parsed,
         tables.name_aliases(spark, folder),
         tables.workbooks(spark, folder),
         tables.sheet_cells(spark, folder),
         tables.sheet_tabs(spark, folder),
+        current,
     )
 
 

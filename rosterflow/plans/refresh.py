@@ -23,12 +23,16 @@ CUTLINE_ROW, CUTLINE_VALUE_COL, CUTLINE_PERCENT_COL = 4, 12, 14  # L4 and N4
 
 
 class RefreshInputs:
-    """The shared pieces of a refresh: parsed pages, current pages, board and roster matches."""
+    """The shared pieces of a refresh: parsed pages, current pages, board and roster matches.
 
-    def __init__(self, parsed, aliases, workbooks, cells, tabs=None):
+    ``current`` holds the current pages of ``parsed`` where they are stored apart from the others.
+    """
+
+    def __init__(self, parsed, aliases, workbooks, cells, tabs=None, current=None):
         self.parsed = parsed
-        self.page_keys = pages.current_page_keys(self.parsed)
-        self.board = R.current_board(self.parsed, aliases)
+        self.current = parsed if current is None else current
+        self.page_keys = pages.current_page_keys(self.current)
+        self.board = R.current_board(self.current, aliases)
         self.cells = cells
         self.workbooks = workbooks
         self.tabs = tabs
@@ -73,7 +77,7 @@ def cut_cells(cuts: DataFrame, books: DataFrame) -> DataFrame:
 def live_refresh_patch(inputs: RefreshInputs) -> DataFrame:
     books = inputs.valid_books()
     standings = inputs.standings.join(books.select("book_id"), "book_id", "left_semi")
-    cuts = pages.cutline_rows(pages.current_pages(inputs.parsed))
+    cuts = pages.cutline_rows(pages.current_pages(inputs.current))
     written = stat_cells(standings).unionByName(cut_cells(cuts, books))
     return P.cells_patch(written, F.lit(0))
 
@@ -145,7 +149,7 @@ def stale_cells(inputs: RefreshInputs, layouts: DataFrame) -> DataFrame:
     Cells of the lineup region, which the cut-line columns run into, are lineup cards and never stale.
     """
     books = inputs.valid_books()
-    cut_rows = pages.current_pages(inputs.parsed).select(
+    cut_rows = pages.current_pages(inputs.current).select(
         "event_id",
         F.when(F.col("cut_reason").isNull(), F.size("cuts")).otherwise(F.lit(0)).alias("n_cuts"),
     )

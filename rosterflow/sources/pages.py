@@ -202,9 +202,16 @@ def current_page_keys(parsed: DataFrame) -> DataFrame:
     return best.select("event_id", F.col("m.snapshot_id").alias("snapshot_id"))
 
 
-def current_pages(parsed: DataFrame) -> DataFrame:
-    """The parsed row of each event's current page."""
-    return parsed.join(current_page_keys(parsed), ["event_id", "snapshot_id"], "left_semi")
+def current_pages(parsed: DataFrame, stored: bool = False) -> DataFrame:
+    """The parsed row of each event's current page.
+
+    With ``stored`` the result is stored once, for several branches that read few pages of many. The
+    keys are measured first, so that no boards of other pages are shuffled to find these.
+    """
+    if not stored:
+        return parsed.join(current_page_keys(parsed), ["event_id", "snapshot_id"], "left_semi")
+    keys = broadcast_if_small(materialize(current_page_keys(parsed)))
+    return materialize(parsed.join(keys, ["event_id", "snapshot_id"], "left_semi"))
 
 
 def _parsed_choice(snapshots: DataFrame, keys: DataFrame) -> DataFrame:

@@ -53,3 +53,13 @@ def test_a_page_parsed_by_two_runs_counts_once(spark, tmp_path):
         path = store.new_path(spark, f"{parsed_pages._table(str(tmp_path))}/added")
         pages.distinct_pages(snapshots, reuse=False).write.parquet(path)
     assert _rows(parsed_pages.parsed_once(snapshots, str(tmp_path))) == _rows(pages.distinct_pages(snapshots))
+
+
+def test_current_pages_are_stored_without_the_older_ones(spark):
+    parsed = pages.distinct_pages(_snapshots(spark, range(1, 40)))
+    odd = parsed.where("snapshot_id = 1").selectExpr("99L AS snapshot_id", "CAST(NULL AS long) AS event_id", *parsed.columns[2:])
+    parsed = parsed.unionByName(odd)  # a page without an event is nobody's current page
+    current = pages.current_pages(parsed, stored=True)
+    assert _rows(current) == _rows(pages.current_pages(parsed))
+    assert current.count() == 3
+    assert "Join" not in current._jdf.queryExecution().optimizedPlan().toString()
