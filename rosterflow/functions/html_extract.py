full_workbook_refresh: read runs of plain page markup at once

Symptom: Reading the saved pages takes most of the Python time of full_workbook_refresh.
Evidence: 63 of about 140 task seconds go into parsing 5,200 pages. A profile shows that the standard HTML parser tries several patterns on every tag.
Fix: Tags written plainly (lower-case names, values in double quotes, no character references) are matched together with the text behind them, one after another. All other markup still goes through the standard parser.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2766 -> 2428 s, shuffle 4.07 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.84 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11471 -> 6853 s, shuffle 26.71 -> 21.06 GB, spill 2.02 -> 2.45 GB, read 11.65 -> 11.63 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1967 -> 1982 s, shuffle 3.66 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.73 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -41,22 +41,21 @@ MISSING_CUT_FIELD = "missing_cut_field"
 
 def _first(element: Element, tag: str, class_name: str | None = None) -> Element | None:
     """The first ``tag`` inside ``element``, in document order, with that class if one is given."""
-    for node in element.inside():
-        if node.__class__ is Element and node.tag == tag and (class_name is None or class_name in node.classes()):
+    for node in element.elements():
+        if node.tag == tag and (class_name is None or node.has_class(class_name)):
             return node
     return None
 
 
 def _all_divs(element: Element, class_name: str) -> list[Element]:
-    return [node for node in element.inside()
-            if node.__class__ is Element and node.tag == "div" and class_name in node.classes()]
+    return [node for node in element.elements() if node.tag == "div" and node.has_class(class_name)]
 
 
 def _fields(row: Element) -> list[str | None]:
     """The text of the first element inside ``row`` for each field id, None where there is none."""
     found: dict[str, Element] = {}
-    for node in row.inside():
-        if node.__class__ is Element and "id" in node.attrs:
+    for node in row.elements():
+        if "id" in node.attrs:
             found.setdefault(node.attrs["id"], node)
     return [found[field].text() if field in found else None for field in FIELD_IDS]
 

@@ -9,6 +9,7 @@ such as ``tbody``, and the page's own ``html``, ``head`` and ``body``, so nothin
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,8 @@ SPECIAL = BLOCKS | frozenset(
 # Elements whose end no end tag inside can cause, and those among them in which formatting starts afresh.
 SCOPE = frozenset("applet caption marquee object table td template th".split())
 FRESH = SCOPE - {"table"}
+# Elements that a new block or list item doesn't look beyond for an open paragraph or item to end.
+PARAGRAPH_BOUNDS, ITEM_BOUNDS = SCOPE | {"button"}, SPECIAL - {"address", "div", "p"}
 
 CELLS, ROW, SECTIONS = ("td", "th"), ("tr",), ("tbody", "tfoot", "thead")
 # For each part of a table, the parts that can hold it; all others end where it starts.
@@ -52,6 +55,13 @@ TABLE_PLACES = OUTSIDE_CELLS | {"td", "th", "caption", "template"}
 MOST_COPIES = 100_000
 
 
+# A tag as most are written, with the text behind it: lower-case names, values in double quotes, no character references.
+PLAIN_TAG = re.compile(r"""<(?:([a-z][a-z0-9]*)((?:[ ][a-z][a-z0-9_-]*="[^"&]*")*)|/([a-z][a-z0-9]*))>(?:([^<&]+)(?=<))?""")
+PLAIN_ATTRIBUTE = re.compile(r' ([a-z][a-z0-9_-]*)="([^"]*)"')
+# Elements whose start tag changes how the markup behind it is read.
+RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
+
 class Element:
     __slots__ = ("tag", "attrs", "parent", "children")
 
@@ -67,14 +77,25 @@ class Element:
         while left:
             node = left.pop()
             yield node
+            if node.__class__ is Element and node.children:
+                left += node.children[::-1]
+
+    def elements(self) -> Iterator[Element]:
+        """All elements inside this one, in document order."""
+        left = self.children[::-1]
+        while left:
+            node = left.pop()
             if node.__class__ is Element:
-                left.extend(reversed(node.children))
+                yield node
+                left += node.children[::-1]
 
     def text(self) -> str:
+        if len(self.children) == 1 and self.children[0].__class__ is str:
+            return self.children[0]
         return "".join([node for node in self.inside() if node.__class__ is str])
 
-    def classes(self) -> list[str]:
-        return self.attrs["class"].split() if "class" in self.attrs else []
+    def has_class(self, name: str) -> bool:
+        return "class" in self.attrs and name in self.attrs["class"].split()
 
 
 class _Builder(HTMLParser):
@@ -94,6 +115,25 @@ class _Builder(HTMLParser):
     def updatepos(self, i: int, j: int) -> int:
         return j  # nobody asks for line numbers, and counting them takes time
 
+    def parse_starttag(self, i: int) -> int:
+        """Read the tag at ``i`` and all plain markup behind it; where it ends.
+
+        The standard parser gives the same, but takes several times as long, so it only reads tags that aren't plain.
+        """
+        start = i
+        while (found := PLAIN_TAG.match(self.rawdata, i)) is not None:
+            tag, attrs, ended, text = found.groups()
+            if ended:
+                self.handle_endtag(ended)
+            elif tag in RAW_TEXT:
+                break
+            else:
+                self.handle_starttag(tag, PLAIN_ATTRIBUTE.findall(attrs) if attrs else [])
+            if text:
+                self.handle_data(text)
+            i = found.end()
+        return i if i > start else super().parse_starttag(i)
+
     # -- where things go -------------------------------------------------------------------
     def _nearest(self, tags, bounds=SCOPE) -> int:
         """Place of the innermost open element named in ``tags``, or 0 if one of ``bounds`` comes first."""
@@ -302,9 +342,9 @@ class _Builder(HTMLParser):
         if tag == "table" and self.open[self._nearest(TABLE_PLACES, ())].tag in OUTSIDE_CELLS:
             self._end_from(self._nearest(("table",), ()))
         if tag in ("li", "dd", "dt"):
-            self._end_from(self._nearest(("li",) if tag == "li" else ("dd", "dt"), SPECIAL - {"address", "div", "p"}))
-        if tag != "table" or not self.quirks:
-            self._end_from(self._nearest(("p",), SCOPE | {"button"}))
+            self._end_from(self._nearest(("li",) if tag == "li" else ("dd", "dt"), ITEM_BOUNDS))
+        if (tag != "table" or not self.quirks) and (paragraph := self._nearest(("p",), PARAGRAPH_BOUNDS)):
+            self._end_from(paragraph)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
             self._end_from(len(self.open) - 1)
         element = self._start(tag, attrs)
@@ -327,7 +367,7 @@ class _Builder(HTMLParser):
         elif tag == "li":
             self._end_from(self._nearest(("li",), SCOPE | {"ol", "ul"}))
         elif tag == "p":
-            self._end_from(self._nearest(("p",), SCOPE | {"button"}))
+            self._end_from(self._nearest(("p",), PARAGRAPH_BOUNDS))
         elif tag in SPECIAL or tag in SCOPE:
             self._end_from(self._nearest((tag,)))
         else:

@@ -5,6 +5,9 @@ All markup and names are made up for the tests.
 
 from __future__ import annotations
 
+from html import unescape
+from html.parser import HTMLParser
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,3 +102,28 @@ def test_a_page_of_unclosed_formatting_stays_small():
     page = page_tree("".join(f'<font size="{i}"><p>x' for i in range(3000)))
     assert page.text() == "x" * 3000
     assert sum(1 for _ in page.inside()) < 120_000
+
+
+def test_plain_markup_is_read_without_the_standard_parser(monkeypatch):
+    read = []
+    standard = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: read.append(self.rawdata[i : i + 4]) or standard(self, i))
+    plain = '<div class="a b" id="x"><b>one</b> two<br>three</div><p>four<p>five &amp; six<i>seven</i>'
+    assert _nested(page_tree(plain)) == _nested(page_tree(plain.replace('"', "'").replace("<b>", "<B >")))
+    assert read == ["<div", "<B >"]  # both from the second spelling
+
+
+@pytest.mark.parametrize("tag", ["script", "style"])
+def test_markup_in_raw_text_stays_text_behind_plain_markup(tag):
+    page = page_tree(f'<p>one</p><{tag}><p class="a">two</p></{tag}><p>three</p>')
+    assert [element.tag for element in page.elements()] == ["p", tag, "p"]
+    assert page.text() == 'one<p class="a">two</p>three'
+
+
+def test_text_at_the_end_and_references_are_whole_behind_plain_markup():
+    for text in ("last", "a &lt; b", "a & b", "&#65;&amp", "1 < 2"):
+        assert page_tree(f"<p><b>x</b>{text}").text() == "x" + unescape(text)
+
+
+def _nested(element):
+    return [child if isinstance(child, str) else (child.tag, child.attrs, _nested(child)) for child in element.children]
