player_board_history: broadcast the page numbers to the board rows

Symptom: player_board_history sometimes shuffles all board rows once more, only to give each the number of its page.
Evidence: The planner can't know that there is just one number for each page. Whether it broadcasts them depends on which side of the join is ready first: two runs over 5,200 pages shuffled 100 and 81 MB (the first with the previous page parser), and the event log of 445 pages shows the extra shuffle.
Fix: The page numbers are stored and measured first, and broadcast if they are small. A larger table is joined as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1269 -> 848 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 7281 -> 3606 s, shuffle 5.79 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.69 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1263 -> 1081 s, shuffle 1.01 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 117 -> 120 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.names import fold_ws
 from rosterflow.functions.text import cell_number
 from rosterflow.operators import keys, ordinals
-from rosterflow.session import materialize
+from rosterflow.session import broadcast_if_small, materialize
 from rosterflow.sources import pages
 
 MAX_SUGGESTION_DISTANCE = 3
@@ -58,7 +58,9 @@ def player_board_history(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     rows = keys.board_dedup(pages.leaderboard_rows(parsed), aliases)
     snaps = parsed.where(F.col("board_reason").isNull()).select("event_id", "snapshot_id", "fetched_at")
     seqs = ordinals.group_row_numbers(snaps, ["event_id"], ["fetched_at", "snapshot_id"], "seq")
-    hist = rows.join(seqs.withColumn("seq", F.col("seq").cast("int")), ["event_id", "snapshot_id"])
+    # one row for each page: sent to the board rows where it fits, so that these aren't shuffled to meet it
+    seqs = broadcast_if_small(materialize(seqs.withColumn("seq", F.col("seq").cast("int"))))
+    hist = rows.join(seqs, ["event_id", "snapshot_id"])
     lines = hist.select(
         "event_id", "snapshot_id", "seq", "fetched_at", "player_key", "place", "total_score"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from rosterflow.operators import quality
 from rosterflow.sources import pages, parsed_pages, store
 
 FIELDS = "".join(f'<div id="col_text{i}">{i}</div>' for i in range(6))
@@ -63,3 +64,19 @@ def test_current_pages_are_stored_without_the_older_ones(spark):
     assert _rows(current) == _rows(pages.current_pages(parsed))
     assert current.count() == 3
     assert "Join" not in current._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_history_numbers_pages_without_shuffling_board_rows_to_them(spark, monkeypatch):
+    plans = []
+    lag = quality.ordinals.group_lag
+
+    def seen(lines, *args):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return lag(lines, *args)
+
+    monkeypatch.setattr(quality.ordinals, "group_lag", seen)
+    parsed = pages.distinct_pages(_snapshots(spark, [1, 4, 16, 19, 19]))  # all from one event
+    aliases = spark.createDataFrame([], "from_key string, to_key string")
+    found = quality.player_board_history(parsed, aliases).select("snapshot_id", "seq", "player_key", "prev_place")
+    assert sorted(map(tuple, found.collect())) == [(s, n, f"A P{s}", None) for n, s in enumerate([1, 4, 16, 19])]
+    assert "Join Inner" in plans[0] and "rightHint=(strategy=broadcast)" in plans[0]
